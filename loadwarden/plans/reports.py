@@ -230,3 +230,26 @@ def parse_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = t.landing_lines.join(listed_csv_files(t.landing_files).select("path"), "path", "left_semi")
     classified = parsing.classify_data_lines(lines)
     return classified.where("reason IS NOT NULL").select("path", "line_no", "reason", "line")
+
+
+def split_landing_lines(spark: SparkSession, tables_dir: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Writes landing CSV data lines as typed bronze rows and quarantined lines, in one pass.
+
+    Both land in ``out_path`` partitioned by ``outcome`` (``typed`` or
+    ``quarantine``), so the lines are classified once.  Returns the two
+    tables as read back.
+    """
+    from pyspark.sql import functions as F
+
+    from loadwarden.schema import SOURCE_COLUMNS
+
+    t = Tables(spark, tables_dir)
+    lines = t.landing_lines.join(listed_csv_files(t.landing_files).select("path"), "path", "left_semi")
+    classified = parsing.classify_data_lines(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "typed").otherwise("quarantine")
+    )
+    classified.write.partitionBy("outcome").mode("errorifexists").parquet(out_path)
+    stored = spark.read.parquet(out_path)
+    typed = stored.where(F.col("outcome") == "typed").select("path", "line_no", *SOURCE_COLUMNS)
+    quarantine = stored.where(F.col("outcome") == "quarantine").select("path", "line_no", "reason", "line")
+    return typed, quarantine
