@@ -40,6 +40,7 @@ def running_total(
     ranged = (
         df.withColumn("_amount", amount)
         .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -53,11 +54,14 @@ def running_total(
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_total").over(before), F.lit(0))).drop(
         "_part_total"
     )
+    offsets = offsets.select(
+        F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(group_by)], "_offset"
+    )
     offsets = broadcast_if_small(offsets)
-    cond = local["_part"] == offsets["_part"]
-    for g in group_by:
-        cond = cond & local[g].eqNullSafe(offsets[g])
-    joined = local.join(offsets, cond).select(local["*"], offsets["_offset"])
+    cond = F.col("_part") == F.col("_o_part")
+    for i, g in enumerate(group_by):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{i}"))
+    joined = local.join(offsets, cond).drop("_o_part", *[f"_o_{i}" for i in range(len(group_by))])
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop(
         "_amount", "_part", "_seq", "_local", "_offset"
     )
