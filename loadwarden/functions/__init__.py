@@ -4,6 +4,7 @@ from loadwarden.functions.fields import (
     field_for,
     is_integer_literal,
     is_number_literal,
+    is_numeric_line,
     normalize_name,
     split_fields,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "is_csv_name",
     "is_integer_literal",
     "is_number_literal",
+    "is_numeric_line",
     "micros_to_hours",
     "normalize_name",
     "parent_folder",
