@@ -111,7 +111,9 @@ def score_batch(bronze: DataFrame, registry: DataFrame, keep=("load_dt", "load_s
 
 def with_residual(df: DataFrame, prediction: str = "prediction", label: str = LABEL, out: str = "predict_delta") -> DataFrame:
     """Adds the signed residual, prediction minus label."""
-    return df.withColumn(out, F.col(prediction) - F.col(label).cast("double"))
+    from loadwarden.operators.lineage import prediction_delta
+
+    return prediction_delta(df, prediction, label, out)
 
 
 def inspect_residuals(bronze: DataFrame, model: LinearModel) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwarden.operators.lineage import select_features
 from loadwarden.operators.scoring import LinearModel, score
 from loadwarden.plans.catalog import _lit, _q
 from loadwarden.schema import SOURCE_COLUMNS
@@ -80,7 +81,7 @@ def featurize_and_score(
 
     Returns the snapshot as read back from its table.
     """
-    features = bronze.select(*keys, *FEATURE_COLUMNS)
+    features = select_features(bronze, keys, FEATURE_COLUMNS)
     create_feature_table(
         spark, feature_table, features.schema, list(keys), "Lab measurements and quality score per loaded bronze row"
     )

@@ -105,3 +105,21 @@ def test_exact_sum_differs_from_naive_double_sum(spark):
     df = spark.createDataFrame([(x,) for x in xs], "v double")
     assert df.agg(exact_double_sum("v")).first()[0] == 1.0
     assert df.agg(F.sum("v")).first()[0] is not None
+
+
+def test_lineage_row_id_and_names(spark):
+    from loadwarden.operators.lineage import add_lineage, add_row_id, normalize_columns
+
+    # made-up in-memory rows: not read from a file, so the source is ''
+    df = spark.createDataFrame([("1", "2"), ("3", "4")], "`a b` string, `load_dt` string")
+    stamped = add_lineage(df, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), "notebook:/jobs/t")
+    assert stamped.columns == ["a b", "load_dt", "load_source", "load_component"]
+    assert {r["load_source"] for r in stamped.collect()} == {""}
+    named = normalize_columns(add_row_id(stamped, start=10))
+    assert named.columns[0] == "a_b" and sorted(r["id"] for r in named.collect())[0] >= 10
+    import pytest
+
+    with pytest.raises(ValueError):
+        add_row_id(named, start=0)
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`a b` int, a_b int"))
