@@ -197,7 +197,7 @@ def column_profile_per_load(bronze: DataFrame) -> DataFrame:
             (F.count_if(F.isnan(F.col(c))) if c != LABEL else F.lit(0).cast("bigint")).alias(f"nans_{c}"),
             F.min(v).alias(f"min_{c}"),
             F.max(v).alias(f"max_{c}"),
-            F.try_divide(exact_double_sum(v), F.count(v)).alias(f"mean_{c}"),
+            F.avg(v).alias(f"mean_{c}"),
         ]
     wide = bronze.groupBy("load_dt").agg(*aggs)
     long = _unpivot(wide, ["load_dt", "rows"], list(SOURCE_COLUMNS), ["nulls", "nans", "min", "max", "mean"])

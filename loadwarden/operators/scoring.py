@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwarden.functions import exact_double_sum
 from loadwarden.schema import LABEL, MEASURES
 
 MAX_MODELS = 1_000
@@ -134,11 +133,11 @@ def _finite_delta(bronze: DataFrame, model: LinearModel) -> DataFrame:
 
 def residual_summary_by_quality(bronze: DataFrame, model: LinearModel) -> DataFrame:
     """Per quality value: rows, mean signed and absolute residual, smallest and largest residual."""
-    rows = _finite_delta(bronze.select(LABEL, *MEASURES), model)
+    rows = _finite_delta(bronze.select(LABEL, *MEASURES), model).select(LABEL, "delta")
     return rows.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("rows"),
-        (exact_double_sum("delta") / F.count(F.lit(1))).alias("mean_delta"),
-        (exact_double_sum(F.abs("delta")) / F.count(F.lit(1))).alias("mean_abs_delta"),
+        F.avg("delta").alias("mean_delta"),
+        F.avg(F.abs("delta")).alias("mean_abs_delta"),
         F.min("delta").alias("min_delta"),
         F.max("delta").alias("max_delta"),
     )
@@ -164,22 +163,22 @@ def top_overpredictions(bronze: DataFrame, model: LinearModel, k: int = 100) ->
 def evaluate_models(bronze: DataFrame, models: list[LinearModel]) -> DataFrame:
     """Per model: labelled rows scored, mean absolute error, root mean squared error and bias.
 
-    All models are evaluated in one pass over bronze with four aggregates per model.
+    All models are evaluated in one pass over bronze: each model's error is
+    computed once per row in a projection, then four aggregates per model.
     """
+    if not models:
+        raise ValueError("no models to evaluate")
     label = F.col(LABEL).cast("double")
-    aggs = []
+    errors = []
     for i, m in enumerate(models):
         e = m.prediction() - label
-        err = F.when(F.col(LABEL).isNotNull() & e.isNotNull() & ~F.isnan(e), e)
-        aggs += [
-            F.count(err).alias(f"n{i}"),
-            exact_double_sum(F.abs(err)).alias(f"abs{i}"),
-            exact_double_sum(err * err).alias(f"sq{i}"),
-            exact_double_sum(err).alias(f"sum{i}"),
-        ]
-    if not models:
-        raise ValueError("no models to evaluate")
-    wide = bronze.agg(*aggs)
+        errors.append(F.when(F.col(LABEL).isNotNull() & e.isNotNull() & ~F.isnan(e), e).alias(f"e{i}"))
+    per_row = bronze.select(*errors)
+    aggs = []
+    for i in range(len(models)):
+        e = F.col(f"e{i}")
+        aggs += [F.count(e).alias(f"n{i}"), F.avg(F.abs(e)).alias(f"mae{i}"), F.avg(e * e).alias(f"mse{i}"), F.avg(e).alias(f"bias{i}")]
+    wide = per_row.agg(*aggs)
     entries = F.array(
         *[
             F.struct(
@@ -187,9 +186,9 @@ def evaluate_models(bronze: DataFrame, models: list[LinearModel]) -> DataFrame:
                 F.lit(m.version).cast("int").alias("version"),
                 F.lit(m.stage).alias("stage"),
                 F.col(f"n{i}").alias("rows"),
-                F.try_divide(F.col(f"abs{i}"), F.col(f"n{i}")).alias("mae"),
-                F.sqrt(F.try_divide(F.col(f"sq{i}"), F.col(f"n{i}"))).alias("rmse"),
-                F.try_divide(F.col(f"sum{i}"), F.col(f"n{i}")).alias("mean_error"),
+                F.col(f"mae{i}").alias("mae"),
+                F.sqrt(F.col(f"mse{i}")).alias("rmse"),
+                F.col(f"bias{i}").alias("mean_error"),
             )
             for i, m in enumerate(models)
         ]
