@@ -12,6 +12,7 @@ from loadwarden.functions.paths import (
     canonical_path,
     canonical_source,
     is_csv_name,
+    names_no_file,
     parent_folder,
 )
 from loadwarden.functions.sums import exact_double_sum, exact_long_sum, id_sum
@@ -29,6 +30,7 @@ __all__ = [
     "is_number_literal",
     "is_numeric_line",
     "micros_to_hours",
+    "names_no_file",
     "normalize_name",
     "parent_folder",
     "split_fields",

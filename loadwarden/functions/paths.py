@@ -41,3 +41,11 @@ def parent_folder(c) -> Column:
 def is_csv_name(c) -> Column:
     """True for names ending in ``.csv`` in any letter case."""
     return F.lower(_col(c)).endswith(".csv")
+
+
+def names_no_file(c) -> Column:
+    """True for stored sources whose canonical path is empty (``''`` or a bare ``file:``).
+
+    Checking the stored value avoids computing the canonical form per row.
+    """
+    return _col(c).isin("", "file:")

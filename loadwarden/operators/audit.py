@@ -5,7 +5,10 @@ a large share of its rows.  So bronze is never shuffled on the file key:
 it is either aggregated first (partial aggregation collapses a hot file to
 one row per task before the shuffle) or streamed past a broadcast listing.
 Aggregating by the stored ``load_source`` before canonicalising also keeps
-the regex and URL decoding off the per-row path.
+the regex and URL decoding off the per-row path.  Joins on canonical paths
+are null-safe: listing paths are never null, and a plain equality would let
+the optimizer infer an ``IS NOT NULL`` filter on the canonical form and push
+it below the aggregation, back onto every bronze row.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def file_load_summary(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """
     listed = listed_csv_files(files).select("path", "canon_path")
     totals = source_totals(bronze)
-    return listed.join(totals, listed.canon_path == totals.canon_source, "left").select(
+    return listed.join(totals, listed.canon_path.eqNullSafe(totals.canon_source), "left").select(
         F.col("path").alias("source_file"),
         F.coalesce("quality_count", F.lit(0)).cast("bigint").alias("quality_count"),
         F.when(F.col("quality_count") > 0, F.col("quality_sum")).cast("bigint").alias("quality_sum"),
@@ -76,11 +79,11 @@ def files_to_rows(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """
     listed = listed_csv_files(files).select("path", "canon_path")
     rows = bronze.select(canonical_source("load_source").alias("canon_source"), "load_dt", "id", LABEL)
-    matched = rows.join(broadcast_if_small(listed), rows.canon_source == listed.canon_path).select(
+    matched = rows.join(broadcast_if_small(listed), rows.canon_source.eqNullSafe(listed.canon_path)).select(
         F.col("path").alias("source_file"), "load_dt", "id", LABEL
     )
     sources = bronze_sources(bronze)
-    unmatched = listed.join(sources, listed.canon_path == sources.canon_source, "left_anti").select(
+    unmatched = listed.join(sources, listed.canon_path.eqNullSafe(sources.canon_source), "left_anti").select(
         F.col("path").alias("source_file"),
         F.lit(None).cast("timestamp").alias("load_dt"),
         F.lit(None).cast("bigint").alias("id"),
@@ -97,7 +100,7 @@ def files_without_quality(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """
     listed = listed_csv_files(files).select("path", "name", "canon_path")
     totals = source_totals(bronze).where(F.col("quality_count") > 0).select("canon_source")
-    return listed.join(totals, listed.canon_path == totals.canon_source, "left_anti").select("path", "name")
+    return listed.join(totals, listed.canon_path.eqNullSafe(totals.canon_source), "left_anti").select("path", "name")
 
 
 class FilesNotLoadedError(AssertionError):
@@ -145,13 +148,13 @@ def files_not_tracked(files: DataFrame, ledger: DataFrame, bronze: DataFrame, ta
     via_folder = (
         file_loads.join(
             folder_loads,
-            (parent_folder("file") == folder_loads.folder) & (file_loads.load_dt == folder_loads.started),
+            parent_folder("file").eqNullSafe(folder_loads.folder) & file_loads.load_dt.eqNullSafe(folder_loads.started),
         )
         .select(F.col("file").alias("tracked"))
         .distinct()
     )
     tracked = by_file.unionByName(via_folder).distinct()
-    return listed.join(tracked, listed.canon_path == tracked.tracked, "left_anti").select("path", "name")
+    return listed.join(tracked, listed.canon_path.eqNullSafe(tracked.tracked), "left_anti").select("path", "name")
 
 
 def folder_coverage(files: DataFrame, bronze: DataFrame, ledger: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
@@ -165,8 +168,8 @@ def folder_coverage(files: DataFrame, bronze: DataFrame, ledger: DataFrame, targ
         .select(canonical_path("load_source").alias("tracked"))
         .distinct()
     )
-    joined = listed.join(totals, listed.canon_path == totals.canon_source, "left").join(
-        tracked, listed.canon_path == tracked.tracked, "left"
+    joined = listed.join(totals, listed.canon_path.eqNullSafe(totals.canon_source), "left").join(
+        tracked, listed.canon_path.eqNullSafe(tracked.tracked), "left"
     )
     return joined.groupBy("folder").agg(
         F.count(F.lit(1)).alias("files"),
@@ -211,7 +214,7 @@ def late_arrivals(files: DataFrame, bronze: DataFrame, max_lag_hours: float = 24
     )
     lag = micros_to_hours(F.unix_micros("first_load") - F.unix_micros("modified_at"))
     return (
-        listed.join(loads, listed.canon_path == loads.canon_source)
+        listed.join(loads, listed.canon_path.eqNullSafe(loads.canon_source))
         .select("path", "modified_at", "first_load", lag.alias("lag_hours"), "loads")
         .where(F.col("lag_hours") > max_lag_hours)
     )

@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwarden.functions import canonical_source, exact_double_sum, exact_long_sum, parent_folder, utc_month
+from loadwarden.functions import canonical_source, exact_long_sum, names_no_file, parent_folder, utc_month
 from loadwarden.operators.joins import broadcast_if_small
 from loadwarden.operators.sequence import running_total
 from loadwarden.schema import LABEL, MEASURES, ROW_ID, SOURCE_COLUMNS
 
 
 def _per_source_load(bronze: DataFrame) -> DataFrame:
-    """Per canonical source and non-null load time: rows and exact quality sum."""
+    """Per canonical source (``''`` excluded) and non-null load time: rows and exact quality sum."""
     raw = (
-        bronze.where(F.col("load_dt").isNotNull())
+        bronze.where(F.col("load_dt").isNotNull() & ~names_no_file("load_source"))
         .groupBy("load_source", "load_dt")
         .agg(F.count(F.lit(1)).alias("rows"), exact_long_sum(LABEL).alias("qsum"))
     )
@@ -27,7 +27,6 @@ def _per_source_load(bronze: DataFrame) -> DataFrame:
         raw.withColumn("source_path", canonical_source("load_source"))
         .groupBy("source_path", "load_dt")
         .agg(F.sum("rows").cast("bigint").alias("row_count"), F.sum("qsum").cast("bigint").alias("quality_sum"))
-        .where(F.col("source_path") != "")
     )
 
 

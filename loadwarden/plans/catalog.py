@@ -99,3 +99,51 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Names a DataFrame for SQL in this session, replacing an earlier view of that name."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+_WIDER = {
+    "tinyint": 1,
+    "smallint": 2,
+    "int": 3,
+    "bigint": 4,
+    "float": 5,
+    "double": 6,
+}
+
+
+def narrowing_columns(table_schema, df_schema) -> list[str]:
+    """Columns whose incoming type would be stored in a narrower table type (9.9 into an int)."""
+    stored = {f.name.lower(): f.dataType.simpleString() for f in table_schema.fields}
+    bad = []
+    for f in df_schema.fields:
+        target = stored.get(f.name.lower())
+        source = f.dataType.simpleString()
+        if target is None or target == source:
+            continue
+        if source in _WIDER and target in _WIDER and _WIDER[source] > _WIDER[target]:
+            bad.append(f.name)
+        elif (source in _WIDER) != (target in _WIDER):
+            bad.append(f.name)
+    return bad
+
+
+def append_bronze(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    """Appends rows to a table, creating it on first use.
+
+    Columns are matched by name; an incoming column that is missing from the
+    table, or whose type would narrow on the way in, is an error rather
+    than a silent truncation.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        writer = df.write.format("parquet").mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(table)
+        return
+    existing = spark.table(table)
+    missing = [c for c in df.columns if c.lower() not in {x.lower() for x in existing.columns}]
+    narrow = narrowing_columns(existing.schema, df.schema)
+    if missing or narrow:
+        raise ValueError(f"cannot append to {table}: unknown columns {missing}, narrowing columns {narrow}")
+    df.select(*existing.columns).write.insertInto(table)

@@ -130,7 +130,7 @@ def file_load_summary_from_totals(listing: DataFrame, totals: DataFrame) -> Data
         .agg(F.sum("rows").alias("rows"), F.sum("quality_count").alias("quality_count"), F.sum("quality_sum").alias("quality_sum"))
     )
     listed = listed_csv_files(listing).select("path", "canon_path")
-    return listed.join(per_file, listed.canon_path == per_file.canon_source, "left").select(
+    return listed.join(per_file, listed.canon_path.eqNullSafe(per_file.canon_source), "left").select(
         F.col("path").alias("source_file"),
         F.coalesce("quality_count", F.lit(0)).cast("bigint").alias("quality_count"),
         F.when(F.col("quality_count") > 0, F.col("quality_sum")).cast("bigint").alias("quality_sum"),

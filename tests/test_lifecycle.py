@@ -119,3 +119,19 @@ def test_feature_table_rejects_bad_keys_and_keeps_contents(spark, db, tmp_path):
     with pytest.raises(Exception):
         features.featurize_and_score(spark, bronze, model, **args)
     assert features.featurize_and_score(spark, bronze, model, overwrite=True, **args).count() == 3
+
+
+def test_append_refuses_narrowing_and_tracks_loads(spark, db, tmp_path):
+    name, _ = db
+    table = f"{name}.appended"
+    catalog.append_bronze(spark.createDataFrame([(1, 5)], "id bigint, quality int"), table)
+    catalog.append_bronze(spark.createDataFrame([(5, 2)], "quality int, id bigint"), table)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, 5), (2, 5)]
+    with pytest.raises(ValueError):
+        catalog.append_bronze(spark.createDataFrame([(3, 9.9)], "id bigint, quality double"), table)
+    from loadwarden.plans.load import BronzeStore, track_load
+
+    store = BronzeStore(spark, str(tmp_path / "bronze"), str(tmp_path / "ledger"))
+    track_load(spark, store.ledger_path, T0, T1, "/jobs/t", "/l/a.csv", "quality_bronze", 0, None, '{"count":0}')
+    row = store.ledger().first()
+    assert row["load_count"] == 0 and row["load_checksum"] is None
