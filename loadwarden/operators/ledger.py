@@ -161,3 +161,38 @@ def load_duration_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
+
+
+def load_metrics_drift(ledger: DataFrame, bronze: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
+    """Per recorded load and source column: the sum in the ledger's metrics JSON next to the
+    exact sum recomputed from bronze, and whether they agree.
+
+    A load whose rows were altered after loading shows which column changed;
+    loads without bronze rows compare against null.  Bronze is aggregated per
+    load time once; only the small per-load result meets the ledger.
+    """
+    from loadwarden.functions import exact_double_sum as _sum
+    from loadwarden.schema import SOURCE_COLUMNS
+
+    recorded = ledger_rows(ledger, target, distinct=True).select(
+        F.col("load_start_dt").alias("load_dt"), F.try_parse_json("load_metrics").alias("_m")
+    )
+    actual = bronze.where(F.col("load_dt").isNotNull()).groupBy("load_dt").agg(
+        *[(_sum(c) if c != LABEL else exact_long_sum(c).cast("double")).alias(f"a_{c}") for c in SOURCE_COLUMNS]
+    )
+    joined = recorded.join(actual, "load_dt", "left")
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.try_variant_get("_m", f"$.sum_{c}", "double").alias("recorded_sum"),
+                F.col(f"a_{c}").alias("actual_sum"),
+            )
+            for c in SOURCE_COLUMNS
+        ]
+    )
+    long = joined.select("load_dt", F.inline(entries))
+    same = F.col("recorded_sum").eqNullSafe(F.col("actual_sum")) | (
+        F.isnan("recorded_sum") & F.isnan("actual_sum")
+    ) | (F.abs(F.col("recorded_sum") - F.col("actual_sum")) <= F.lit(1e-9) * F.greatest(F.abs("recorded_sum"), F.lit(1.0)))
+    return long.select("load_dt", "column_name", "recorded_sum", "actual_sum", F.coalesce(same, F.lit(False)).alias("matches"))

@@ -253,3 +253,9 @@ def split_landing_lines(spark: SparkSession, tables_dir: str, out_path: str) ->
     typed = stored.where(F.col("outcome") == "typed").select("path", "line_no", *SOURCE_COLUMNS)
     quarantine = stored.where(F.col("outcome") == "quarantine").select("path", "line_no", "reason", "line")
     return typed, quarantine
+
+
+def load_metrics_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorded load and column: recorded metrics sum against the sum recomputed from bronze."""
+    t = Tables(spark, tables_dir)
+    return ledger.load_metrics_drift(t.load_ledger, t.bronze_rows)
