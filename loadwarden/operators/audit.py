@@ -49,13 +49,6 @@ def source_totals(bronze: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def bronze_sources(bronze: DataFrame) -> DataFrame:
-    """Distinct canonical sources of bronze, one column ``canon_source``."""
-    return (
-        bronze.select("load_source").distinct().select(canonical_source("load_source").alias("canon_source")).distinct()
-    )
-
-
 def file_load_summary(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per listed CSV file: rows with a quality value, their exact sum, and all matched rows.
 
@@ -71,19 +64,29 @@ def file_load_summary(files: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def spelling_map(bronze: DataFrame) -> DataFrame:
+    """Distinct stored ``load_source`` spellings with their ``canon_source``: one row per spelling."""
+    return bronze.select("load_source").distinct().withColumn("canon_source", canonical_source("load_source"))
+
+
 def files_to_rows(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """Listed CSV files left-joined to their bronze rows.
 
-    Planned as an inner join of bronze against the broadcast listing plus the
-    listed files that match nothing, so bronze is not shuffled by file.
+    The few distinct stored spellings are matched to listed files first; bronze
+    then meets that small spelling-to-file table on its stored column, so no
+    bronze row is canonicalised and bronze is not shuffled by file.  Listed
+    files that match no spelling add one null-padded row each.
     """
     listed = listed_csv_files(files).select("path", "canon_path")
-    rows = bronze.select(canonical_source("load_source").alias("canon_source"), "load_dt", "id", LABEL)
-    matched = rows.join(broadcast_if_small(listed), rows.canon_source.eqNullSafe(listed.canon_path)).select(
+    spellings = spelling_map(bronze)
+    matched_spellings = spellings.join(listed, spellings.canon_source.eqNullSafe(listed.canon_path)).select(
+        F.col("load_source").alias("_spelling"), "path"
+    )
+    rows = bronze.select("load_source", "load_dt", "id", LABEL)
+    matched = rows.join(broadcast_if_small(matched_spellings), rows.load_source == F.col("_spelling")).select(
         F.col("path").alias("source_file"), "load_dt", "id", LABEL
     )
-    sources = bronze_sources(bronze)
-    unmatched = listed.join(sources, listed.canon_path.eqNullSafe(sources.canon_source), "left_anti").select(
+    unmatched = listed.join(spellings, listed.canon_path.eqNullSafe(spellings.canon_source), "left_anti").select(
         F.col("path").alias("source_file"),
         F.lit(None).cast("timestamp").alias("load_dt"),
         F.lit(None).cast("bigint").alias("id"),
@@ -192,13 +195,18 @@ def tracked_sources(ledger: DataFrame) -> DataFrame:
 def rows_from_unexpected_sources(bronze: DataFrame, expected: DataFrame, path_column: str = "path") -> DataFrame:
     """Bronze rows whose canonical source is not among the ``expected`` paths.
 
-    Rows read from no file (``''``) and null sources are unexpected too.
+    Rows read from no file (``''``) and null sources are unexpected too.  The
+    distinct stored spellings are checked against the expected paths first,
+    then bronze rows are kept by their stored spelling.
     """
     keys = expected.select(canonical_path(path_column).alias("expected_path")).distinct()
-    rows = bronze.withColumn("canon_source", canonical_source("load_source"))
-    return rows.join(broadcast_if_small(keys), rows.canon_source == keys.expected_path, "left_anti").select(
-        "load_dt", "load_source", "id", LABEL
+    spellings = spelling_map(bronze)
+    unexpected = spellings.join(keys, spellings.canon_source.eqNullSafe(keys.expected_path), "left_anti").select(
+        F.col("load_source").alias("_spelling")
     )
+    return bronze.join(
+        broadcast_if_small(unexpected), bronze.load_source.eqNullSafe(F.col("_spelling")), "left_semi"
+    ).select("load_dt", "load_source", "id", LABEL)
 
 
 def late_arrivals(files: DataFrame, bronze: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:

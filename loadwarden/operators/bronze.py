@@ -270,12 +270,22 @@ def row_fingerprint() -> F.Column:
     return F.xxhash64(*parts)
 
 
-def approx_distinct_rows_per_source(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per canonical source: exact rows and an HyperLogLog estimate of distinct source-column rows."""
+def approx_distinct_rows_per_source(bronze: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per canonical source: exact rows and an estimate of distinct source-column rows.
+
+    Each stored spelling gets a mergeable HyperLogLog sketch of the row
+    fingerprints (partial aggregation keeps a hot file to one sketch per
+    task); sketches of spellings naming the same file are unioned, so the
+    canonical form is computed per spelling, not per row.
+    """
+    per_spelling = bronze.groupBy("load_source").agg(
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(row_fingerprint(), lg_config_k).alias("sketch")
+    )
     return (
-        bronze.withColumn("source_path", canonical_source("load_source"))
+        per_spelling.withColumn("source_path", canonical_source("load_source"))
         .groupBy(F.col("source_path").alias("load_source"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(row_fingerprint(), rsd).alias("distinct_est"))
+        .agg(F.sum("rows").cast("bigint").alias("rows"), F.hll_union_agg("sketch", True).alias("sketch"))
+        .select("load_source", "rows", F.hll_sketch_estimate("sketch").alias("distinct_est"))
     )
 
 
