@@ -194,3 +194,27 @@ def evaluate_models(bronze: DataFrame, models: list[LinearModel]) -> DataFrame:
         ]
     )
     return wide.select(F.inline(entries))
+
+
+def score_with_pipeline(df: DataFrame, model_path: str, out: str = "prediction") -> DataFrame:
+    """Scores with a saved MLlib pipeline (as written by ``loadwarden.plans.training``)."""
+    from pyspark.ml import PipelineModel
+
+    scored = PipelineModel.load(model_path).transform(df)
+    return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
+
+
+def score_with_python_model(df: DataFrame, make_predict, features=MEASURES, out: str = "prediction", batch_size: int = 4096) -> DataFrame:
+    """Scores with a Python model through Arrow batches.
+
+    ``make_predict()`` is called once per Python worker and returns a
+    function from a ``(rows, features)`` NumPy matrix to an array of
+    predictions, so a model is loaded once per worker, not per row or batch.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import DoubleType
+
+    predict = predict_batch_udf(
+        make_predict, return_type=DoubleType(), batch_size=batch_size, input_tensor_shapes=[[len(features)]]
+    )
+    return df.withColumn(out, predict(F.array(*[F.col(c).cast("double") for c in features])))

@@ -85,3 +85,32 @@ def test_trained_model_beats_the_mean(spark, small, tmp_path):
     again, _ = train_quality_model(spark, bronze, str(tmp_path / "registry"), str(tmp_path / "models"), "q")
     assert (entry["version"], again["version"]) == (1, 2)
     assert spark.read.parquet(str(tmp_path / "registry")).count() == 2
+
+
+def test_saved_pipeline_and_python_model_score_like_the_registry(spark, small, tmp_path):
+    from loadwarden.operators.scoring import LinearModel, score, score_with_pipeline, score_with_python_model
+    from loadwarden.plans.training import training_rows
+
+    bronze = Tables(spark, small).bronze_rows
+    entry, _ = train_quality_model(spark, bronze, str(tmp_path / "registry"), str(tmp_path / "models"), "q")
+    rows = training_rows(bronze).limit(200)
+    model = LinearModel("q", entry["version"], "Staging", tuple(entry["features"]), tuple(entry["weights"]), entry["intercept"])
+    expected = [r["prediction"] for r in score(rows, model).orderBy("load_dt", "id", "load_source").collect()]
+    piped = score_with_pipeline(rows, str(tmp_path / "models" / "q" / "1"))
+    got = [r["prediction"] for r in piped.orderBy("load_dt", "id", "load_source").collect()]
+    assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(expected, got))
+    weights, intercept = entry["weights"], entry["intercept"]
+
+    def make_predict():
+        import numpy as np
+
+        w = np.array(weights)
+
+        def predict(matrix):
+            return matrix @ w + intercept
+
+        return predict
+
+    py = score_with_python_model(rows, make_predict)
+    got = [r["prediction"] for r in py.orderBy("load_dt", "id", "load_source").collect()]
+    assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(expected, got))

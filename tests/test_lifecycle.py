@@ -135,3 +135,13 @@ def test_append_refuses_narrowing_and_tracks_loads(spark, db, tmp_path):
     track_load(spark, store.ledger_path, T0, T1, "/jobs/t", "/l/a.csv", "quality_bronze", 0, None, '{"count":0}')
     row = store.ledger().first()
     assert row["load_count"] == 0 and row["load_checksum"] is None
+
+
+def test_storage_file_of_each_row(spark, db):
+    from loadwarden.sources.tables import scan_table_with_file
+
+    name, location = db
+    rows = scan_table_with_file(spark, f"{name}.bronze_rows").collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert r["storage_file"] and location in r["storage_file"] and r["storage_file"] != r["load_source"]
