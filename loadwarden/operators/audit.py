@@ -270,3 +270,33 @@ def row_counts(tables: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def folder_load_files(ledger: DataFrame, bronze: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
+    """The files each folder-level load covered.
+
+    A ledger row for ``target`` covers a file when its source is the folder
+    directly holding the file and it started at the load time of bronze rows
+    read from that file.  One row per (load, file): ``load_start_dt``,
+    ``folder``, ``source_path``, ``row_count``.  Bronze is reduced to one row
+    per (stored spelling, load time) before anything is canonicalised.
+    """
+    entries = (
+        _ledger_for_target(ledger, target)
+        .where(F.col("load_source").isNotNull())
+        .select(canonical_path("load_source").alias("folder"), F.col("load_start_dt").alias("started"))
+        .distinct()
+    )
+    per_file = (
+        bronze.where(F.col("load_dt").isNotNull())
+        .groupBy("load_source", "load_dt")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("source_path", canonical_source("load_source"))
+        .groupBy("source_path", "load_dt")
+        .agg(F.sum("n").cast("bigint").alias("row_count"))
+    )
+    joined = per_file.join(
+        entries,
+        parent_folder("source_path").eqNullSafe(entries.folder) & per_file.load_dt.eqNullSafe(entries.started),
+    )
+    return joined.select(F.col("started").alias("load_start_dt"), "folder", "source_path", "row_count")

@@ -259,3 +259,9 @@ def load_metrics_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recorded load and column: recorded metrics sum against the sum recomputed from bronze."""
     t = Tables(spark, tables_dir)
     return ledger.load_metrics_drift(t.load_ledger, t.bronze_rows)
+
+
+def folder_load_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files covered by each folder-level ledger row, with their row counts."""
+    t = Tables(spark, tables_dir)
+    return audit.folder_load_files(t.load_ledger, t.bronze_rows)
