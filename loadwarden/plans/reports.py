@@ -16,10 +16,6 @@ from loadwarden.sources.tables import Tables
 RED_MODEL = "red_quality_regressor"
 
 
-def list_landing_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).landing_files
-
-
 def files_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed CSV files left-joined to their bronze rows."""
     t = Tables(spark, tables_dir)
@@ -185,10 +181,6 @@ def approx_heavy_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.heavy_sources(Tables(spark, tables_dir).bronze_rows)
 
 
-def current_rows_by_source_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.current_rows_by_source(Tables(spark, tables_dir).bronze_rows)
-
-
 def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows scored by every Production model."""
     t = Tables(spark, tables_dir)

@@ -84,8 +84,3 @@ def unexpected_rows_after_run(store: BronzeStore, listing: DataFrame) -> DataFra
     from loadwarden.operators.audit import listed_csv_files, rows_from_unexpected_sources
 
     return rows_from_unexpected_sources(store.bronze(), listed_csv_files(listing))
-
-
-def ingested_rows(store: BronzeStore) -> DataFrame:
-    """Committed bronze rows with the canonical ``source_path`` of their file."""
-    return store.bronze().withColumn("source_path", canonical_source("load_source"))

@@ -145,3 +145,14 @@ def test_storage_file_of_each_row(spark, db):
     assert len(rows) == 4
     for r in rows:
         assert r["storage_file"] and location in r["storage_file"] and r["storage_file"] != r["load_source"]
+
+
+def test_views_and_external_tables(spark, db, tmp_path):
+    name, _ = db
+    view = catalog.register_view(bronze_rows(spark).where(F.col("load_dt").isNotNull()), "recent_loads")
+    assert spark.sql("SELECT count(*) FROM recent_loads").first()[0] == view.count() == 3
+    path = str(tmp_path / "snapshot")
+    bronze_rows(spark).write.partitionBy("load_source").parquet(path)
+    table = catalog.register_external_table(spark, f"{name}.snapshot_table", path)
+    assert table.count() == 4
+    assert catalog.register_external_table(spark, f"{name}.snapshot_table", path).count() == 4
