@@ -16,9 +16,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadwarden.functions import canonical_source
 from loadwarden.plans.load import BronzeStore, load_csv_files
 from loadwarden.schema import BRONZE_TARGET
 
