@@ -72,16 +72,10 @@ def bronze_loads(bronze: DataFrame) -> DataFrame:
     )
 
 
-def verify_load(ledger: DataFrame, bronze: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
-    """Classifies every load time found in the ledger or bronze.
-
-    Status, first match wins: ``untracked`` (bronze rows, no ledger row),
-    ``missing`` (a positive recorded count, no bronze rows),
-    ``count_mismatch``, ``checksum_mismatch`` (null equals null), ``ok``.
-    Repeated ledger rows count once; of distinct rows sharing a time the one
-    with the largest count is used.
-    """
-    recorded = (
+def recorded_per_load(ledger: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
+    """Per ledger load time: the recorded count and checksum (repeated rows once; of distinct
+    rows sharing a time, the one with the largest count)."""
+    return (
         ledger_rows(ledger, target, distinct=True)
         .groupBy(F.col("load_start_dt").alias("load_dt"))
         .agg(
@@ -92,7 +86,11 @@ def verify_load(ledger: DataFrame, bronze: DataFrame, target: str = BRONZE_TARGE
         )
         .select("load_dt", "r.recorded_count", "r.recorded_checksum")
     )
-    actual = bronze_loads(bronze)
+
+
+def classify_loads(recorded: DataFrame, actual: DataFrame) -> DataFrame:
+    """Joins recorded (``load_dt, recorded_count, recorded_checksum``) and actual
+    (``load_dt, actual_count, actual_sum``) per-load values and classifies each load time."""
     both = recorded.join(actual, "load_dt", "full_outer")
     actual_checksum = F.col("actual_sum").cast("double")
     status = (
@@ -112,6 +110,18 @@ def verify_load(ledger: DataFrame, bronze: DataFrame, target: str = BRONZE_TARGE
     )
 
 
+def verify_load(ledger: DataFrame, bronze: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
+    """Classifies every load time found in the ledger or bronze.
+
+    Status, first match wins: ``untracked`` (bronze rows, no ledger row),
+    ``missing`` (a positive recorded count, no bronze rows),
+    ``count_mismatch``, ``checksum_mismatch`` (null equals null), ``ok``.
+    Repeated ledger rows count once; of distinct rows sharing a time the one
+    with the largest count is used.
+    """
+    return classify_loads(recorded_per_load(ledger, target), bronze_loads(bronze))
+
+
 def loads_without_ledger(bronze: DataFrame, ledger: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
     """Bronze loads with no ledger row: sources (sorted), row count, smallest component."""
     per_source = (

@@ -136,3 +136,44 @@ def file_load_summary_from_totals(listing: DataFrame, totals: DataFrame) -> Data
         F.when(F.col("quality_count") > 0, F.col("quality_sum")).cast("bigint").alias("quality_sum"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("row_count"),
     )
+
+
+def stream_load_totals(
+    spark: SparkSession, source_dir: str, schema: StructType, checkpoint: str, result_path: str, max_files: int = 1000
+):
+    """Running per-load totals of streamed bronze rows: rows and exact quality sum per load time."""
+    rows = _source(spark, source_dir, schema, max_files).where(F.col("load_dt").isNotNull())
+    agg = rows.groupBy("load_dt").agg(F.count(F.lit(1)).alias("actual_count"), exact_long_sum(LABEL).alias("actual_sum"))
+    return _complete_to_folder(agg, checkpoint, result_path)
+
+
+def stream_recorded_loads(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    checkpoint: str,
+    result_path: str,
+    target: str = "quality_bronze",
+    max_files: int = 1000,
+):
+    """Running distinct recorded (time, count, checksum) triples of streamed ledger rows for ``target``."""
+    ledger = _source(spark, source_dir, schema, max_files).where(F.col("load_target") == target)
+    agg = ledger.groupBy("load_start_dt", "load_count", "load_checksum").agg(F.count(F.lit(1)).alias("copies"))
+    return _complete_to_folder(agg, checkpoint, result_path)
+
+
+def verify_from_totals(recorded: DataFrame, actual: DataFrame) -> DataFrame:
+    """The load classification of ``verify_load`` from the two streams' running results."""
+    from loadwarden.operators.ledger import classify_loads
+
+    per_time = (
+        recorded.groupBy(F.col("load_start_dt").alias("load_dt"))
+        .agg(
+            F.max_by(
+                F.struct(F.col("load_count").alias("recorded_count"), F.col("load_checksum").alias("recorded_checksum")),
+                F.struct("load_count", "load_checksum"),
+            ).alias("r")
+        )
+        .select("load_dt", "r.recorded_count", "r.recorded_checksum")
+    )
+    return classify_loads(per_time, actual)
