@@ -119,6 +119,7 @@ def row_number_in_load(bronze: DataFrame) -> DataFrame:
         order_by=order,
         group_by=("load_dt",),
         out="row_id",
+        keep=("load_dt", "load_source", ROW_ID),
     )
     return numbered.select("load_dt", "load_source", ROW_ID, F.col("row_id").cast("int").alias("row_id"))
 
