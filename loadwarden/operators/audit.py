@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.functions import canonical_path, canonical_source, is_csv_name, parent_folder, utc_label
 from loadwarden.functions.times import micros_to_hours
-from loadwarden.operators.joins import broadcast_if_small
+from loadwarden.operators.joins import broadcast_if_small, materialized_small
 from loadwarden.schema import BRONZE_TARGET, LABEL
 
 
@@ -83,7 +83,7 @@ def files_to_rows(files: DataFrame, bronze: DataFrame) -> DataFrame:
         F.col("load_source").alias("_spelling"), "path"
     )
     rows = bronze.select("load_source", "load_dt", "id", LABEL)
-    matched = rows.join(broadcast_if_small(matched_spellings), rows.load_source == F.col("_spelling")).select(
+    matched = rows.join(materialized_small(matched_spellings), rows.load_source == F.col("_spelling")).select(
         F.col("path").alias("source_file"), "load_dt", "id", LABEL
     )
     unmatched = listed.join(spellings, listed.canon_path.eqNullSafe(spellings.canon_source), "left_anti").select(
@@ -205,7 +205,7 @@ def rows_from_unexpected_sources(bronze: DataFrame, expected: DataFrame, path_co
         F.col("load_source").alias("_spelling")
     )
     return bronze.join(
-        broadcast_if_small(unexpected), bronze.load_source.eqNullSafe(F.col("_spelling")), "left_semi"
+        materialized_small(unexpected), bronze.load_source.eqNullSafe(F.col("_spelling")), "left_semi"
     ).select("load_dt", "load_source", "id", LABEL)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwarden.functions import canonical_source, exact_long_sum, names_no_file, parent_folder, utc_month
-from loadwarden.operators.joins import broadcast_if_small
+from loadwarden.operators.joins import broadcast_if_small, materialized_small
 from loadwarden.operators.sequence import running_total
 from loadwarden.schema import LABEL, ROW_ID, SOURCE_COLUMNS
 
@@ -111,7 +111,7 @@ def latest_load_per_source(bronze: DataFrame) -> DataFrame:
 
 def current_rows_by_source(bronze: DataFrame) -> DataFrame:
     """For each canonical source, the rows of its latest load (a null load time is older than any)."""
-    latest = broadcast_if_small(latest_load_per_source(bronze))
+    latest = materialized_small(latest_load_per_source(bronze))
     rows = bronze.withColumn("source_path", canonical_source("load_source"))
     joined = rows.join(
         latest, (rows.source_path == latest.source_path) & rows.load_dt.eqNullSafe(latest.latest)

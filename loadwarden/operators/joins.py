@@ -23,3 +23,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialized_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Like :func:`broadcast_if_small` for a side derived from a large input (an aggregate
+    of bronze, say): it is computed once into the checkpoint folder, so the size check
+    and the join read that copy instead of recomputing it."""
+    from loadwarden.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return broadcast_if_small(df.checkpoint(eager=True), max_rows)
