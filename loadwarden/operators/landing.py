@@ -78,12 +78,39 @@ def content_fingerprints(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_file_contents(files: DataFrame, lines: DataFrame) -> DataFrame:
+class FingerprintCollision(RuntimeError):
+    """Two files share a content fingerprint but differ; never expected in practice."""
+
+
+def verify_duplicate_groups(groups: DataFrame, lines: DataFrame) -> None:
+    """Checks every reported file line by line against the first file of its group.
+
+    Only lines of files in duplicate groups take part.  Raises
+    ``FingerprintCollision`` if any file differs from its group's first file,
+    so a reported group is known to be byte-identical rather than hashed alike.
+    """
+    members = groups.where(F.col("path") != F.col("group_first")).select("path", "group_first")
+    firsts = groups.select(F.col("group_first").alias("first_path")).distinct()
+    mine = lines.join(members, "path").select("group_first", "line_no", F.col("line").alias("mine"), "path")
+    theirs = lines.join(firsts, lines.path == firsts.first_path).select(
+        F.col("first_path").alias("group_first"), "line_no", F.col("line").alias("theirs")
+    )
+    differing = mine.join(theirs, ["group_first", "line_no"], "left").where(~F.col("mine").eqNullSafe(F.col("theirs")))
+    bad = differing.select("path").limit(3).collect()
+    if bad:
+        raise FingerprintCollision(f"files share a fingerprint but differ: {[r['path'] for r in bad]}")
+
+
+def duplicate_file_contents(files: DataFrame, lines: DataFrame, verify: bool = True) -> DataFrame:
     """Files whose content is byte-identical to at least one other file.
 
     Each such file is reported with ``group_first`` (smallest path of its
     group) and ``group_files`` (size of its group).  Groups are found by an
-    aggregation on the fingerprint, never by comparing pairs of files.
+    aggregation on the fingerprint, never by comparing pairs of files; with
+    ``verify`` the reported groups are then checked line by line (see
+    :func:`verify_duplicate_groups`), so the result is exact.  Files in a
+    group have equal line counts, so comparing each member's lines with the
+    first file's lines of the same number covers every byte.
     """
     prints = content_fingerprints(files, lines)
     key = ["n_lines", "n_bytes", "h1", "h2"]
@@ -92,4 +119,7 @@ def duplicate_file_contents(files: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.min("path").alias("group_first"), F.count(F.lit(1)).alias("group_files"))
         .where(F.col("group_files") >= 2)
     )
-    return prints.join(groups, key).select("path", "size", "group_first", "group_files")
+    result = prints.join(groups, key).select("path", "size", "group_first", "group_files")
+    if verify:
+        verify_duplicate_groups(result, lines)
+    return result

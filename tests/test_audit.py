@@ -135,3 +135,19 @@ def test_duplicate_contents_match_brute_force(spark):
         "file:/l/e1.csv": ("file:/l/e1.csv", 2),
         "file:/l/e2.csv": ("file:/l/e1.csv", 2),
     }
+
+
+def test_duplicate_verification_catches_a_forged_fingerprint(spark):
+    files = spark.createDataFrame([(f"file:/l/{n}", n, 0, T0) for n in ["a.csv", "b.csv"]], LISTING_SCHEMA)
+    # made-up lines: the two files differ in one line
+    lines = spark.createDataFrame(
+        [("file:/l/a.csv", 1, "h"), ("file:/l/a.csv", 2, "x"), ("file:/l/b.csv", 1, "h"), ("file:/l/b.csv", 2, "y")],
+        "path string, line_no int, line string",
+    )
+    forged = spark.createDataFrame(
+        [("file:/l/a.csv", 0, "file:/l/a.csv", 2), ("file:/l/b.csv", 0, "file:/l/a.csv", 2)],
+        "path string, size bigint, group_first string, group_files bigint",
+    )
+    with pytest.raises(landing.FingerprintCollision):
+        landing.verify_duplicate_groups(forged, lines)
+    assert landing.duplicate_file_contents(files, lines).count() == 0
