@@ -1,4 +1,4 @@
-"""Catalog lifecycle, table rewrites and the feature table contract, on made-up small tables."""
+"""Catalog lifecycle, table rewrites and the feature table's key rule, on made-up small tables."""
 
 import datetime as dt
 import os

@@ -1,4 +1,4 @@
-"""Streaming reports: late rows update earlier keys, and a restart counts nothing twice."""
+"""Streaming reports on made-up ledger, listing and bronze rows: late rows update earlier keys, and a restart counts nothing twice."""
 
 import datetime as dt
 
