@@ -110,13 +110,23 @@ def latest_load_per_source(bronze: DataFrame) -> DataFrame:
 
 
 def current_rows_by_source(bronze: DataFrame) -> DataFrame:
-    """For each canonical source, the rows of its latest load (a null load time is older than any)."""
-    latest = materialized_small(latest_load_per_source(bronze))
-    rows = bronze.withColumn("source_path", canonical_source("load_source"))
-    joined = rows.join(
-        latest, (rows.source_path == latest.source_path) & rows.load_dt.eqNullSafe(latest.latest)
+    """For each canonical source, the rows of its latest load (a null load time is older than any).
+
+    The latest load is found per stored spelling and per source on small
+    tables; bronze rows are then picked by (stored spelling, load time), so
+    no bronze row is canonicalised.
+    """
+    per_spelling = bronze.groupBy("load_source").agg(F.max("load_dt").alias("_latest")).withColumn(
+        "source_path", canonical_source("load_source")
+    )
+    per_source = per_spelling.groupBy("source_path").agg(F.max("_latest").alias("_latest"))
+    wanted = materialized_small(
+        per_spelling.select(F.col("load_source").alias("_spelling"), "source_path").join(per_source, "source_path")
+    )
+    joined = bronze.join(
+        wanted, bronze.load_source.eqNullSafe(F.col("_spelling")) & bronze.load_dt.eqNullSafe(F.col("_latest"))
     )
-    return joined.select(rows.source_path, "load_dt", ROW_ID, *SOURCE_COLUMNS)
+    return joined.select("source_path", "load_dt", ROW_ID, *SOURCE_COLUMNS)
 
 
 def row_number_in_load(bronze: DataFrame) -> DataFrame:
