@@ -257,3 +257,9 @@ def folder_load_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files covered by each folder-level ledger row, with their row counts."""
     t = Tables(spark, tables_dir)
     return audit.folder_load_files(t.load_ledger, t.bronze_rows)
+
+
+def refused_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed CSV files a load would refuse, why, and the first offending line."""
+    t = Tables(spark, tables_dir)
+    return parsing.refused_files(t.landing_files, t.landing_lines)
