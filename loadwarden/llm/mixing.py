@@ -169,7 +169,7 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "sou
     plan = plan_mix(docs, id_column, source, text, **options).where("copies > 0")
     plan = plan.select(F.col(id_column).alias("_id"), F.col(source).alias("_source"), F.col("copies").alias("_copies"))
     same = F.col(id_column).eqNullSafe(F.col("_id")) & F.col(source).cast("string").eqNullSafe(F.col("_source"))
-    taken = docs.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    taken = docs.join(broadcast_if_small(plan), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
