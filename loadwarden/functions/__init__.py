@@ -1,7 +1,6 @@
 """Column expressions used across the operators: paths, UTC time parts, exact sums, CSV fields."""
 
 from loadwarden.functions.fields import (
-    field_for,
     is_integer_literal,
     is_number_literal,
     is_numeric_line,
@@ -23,7 +22,6 @@ __all__ = [
     "canonical_source",
     "exact_double_sum",
     "exact_long_sum",
-    "field_for",
     "id_sum",
     "is_csv_name",
     "is_integer_literal",

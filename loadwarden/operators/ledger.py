@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadwarden.functions import exact_double_sum, exact_long_sum, utc_date
 from loadwarden.operators.joins import broadcast_if_small
 from loadwarden.schema import BRONZE_TARGET, LABEL, LEDGER_COLUMNS
+from loadwarden.sources.json_docs import is_json_object
 
 
 def ledger_rows(ledger: DataFrame, target: str | None = BRONZE_TARGET, distinct: bool = False) -> DataFrame:
@@ -32,7 +33,7 @@ def ledger_metrics_columns(ledger: DataFrame) -> DataFrame:
     ``"NaN"`` gives NaN.
     """
     v = F.try_parse_json("load_metrics")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = is_json_object("load_metrics")
 
     def metric(key: str, dtype: str):
         return F.when(is_object, F.try_variant_get(v, f"$.{key}", dtype))
@@ -204,5 +205,5 @@ def load_metrics_drift(ledger: DataFrame, bronze: DataFrame, target: str = BRONZ
     long = joined.select("load_dt", F.inline(entries))
     same = F.col("recorded_sum").eqNullSafe(F.col("actual_sum")) | (
         F.isnan("recorded_sum") & F.isnan("actual_sum")
-    ) | (F.abs(F.col("recorded_sum") - F.col("actual_sum")) <= F.lit(1e-9) * F.greatest(F.abs("recorded_sum"), F.lit(1.0)))
+    )
     return long.select("load_dt", "column_name", "recorded_sum", "actual_sum", F.coalesce(same, F.lit(False)).alias("matches"))

@@ -13,13 +13,14 @@ columns a model does not list never matter.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwarden.schema import LABEL, MEASURES
 
-MAX_MODELS = 1_000
+MODELS_PER_PASS = 250
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,13 @@ def production_models(registry: DataFrame, model_name: str | None = None, latest
     return rows
 
 
-def load_models(models: DataFrame, max_models: int = MAX_MODELS) -> list[LinearModel]:
-    """Reads the parameters of the given registry rows, failing beyond ``max_models`` rows."""
+def load_models(models: DataFrame) -> list[LinearModel]:
+    """Reads the parameters of the given registry rows."""
     rows = (
         models.select("model_name", "version", "stage", "features", "weights", "intercept")
         .orderBy("model_name", "version")
-        .limit(max_models + 1)
         .collect()
     )
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} models selected; score them in smaller sets")
     out = []
     for r in rows:
         if len(r["features"]) != len(r["weights"]):
@@ -86,7 +84,10 @@ def score(df: DataFrame, model: LinearModel, out: str = "prediction") -> DataFra
 
 
 def score_batch(bronze: DataFrame, registry: DataFrame, keep=("load_dt", "load_source", "id")) -> DataFrame:
-    """One row per (Production model, bronze row) with ``model_name``, ``version`` and ``prediction``."""
+    """One row per (Production model, bronze row) with ``model_name``, ``version`` and ``prediction``.
+
+    One pass over bronze computes ``MODELS_PER_PASS`` models.
+    """
     models = load_models(production_models(registry))
     if not models:
         return bronze.select(
@@ -95,17 +96,20 @@ def score_batch(bronze: DataFrame, registry: DataFrame, keep=("load_dt", "load_s
             *keep,
             F.lit(None).cast("double").alias("prediction"),
         ).where(F.lit(False))
-    scored = F.array(
-        *[
-            F.struct(
-                F.lit(m.model_name).alias("model_name"),
-                F.lit(m.version).cast("int").alias("version"),
-                m.prediction().alias("prediction"),
-            )
-            for m in models
-        ]
-    )
-    return bronze.select(*keep, F.inline(scored)).select("model_name", "version", *keep, "prediction")
+    passes = []
+    for first in range(0, len(models), MODELS_PER_PASS):
+        scored = F.array(
+            *[
+                F.struct(
+                    F.lit(m.model_name).alias("model_name"),
+                    F.lit(m.version).cast("int").alias("version"),
+                    m.prediction().alias("prediction"),
+                )
+                for m in models[first : first + MODELS_PER_PASS]
+            ]
+        )
+        passes.append(bronze.select(*keep, F.inline(scored)).select("model_name", "version", *keep, "prediction"))
+    return reduce(DataFrame.unionByName, passes)
 
 
 def with_residual(df: DataFrame, prediction: str = "prediction", label: str = LABEL, out: str = "predict_delta") -> DataFrame:

@@ -9,6 +9,9 @@ here is one parallel pass over the lines.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from loadwarden.functions import split_fields
 from loadwarden.operators.joins import broadcast_if_small
 from loadwarden.operators.parsing import data_lines_with_header, place_fields
 from loadwarden.schema import SOURCE_COLUMNS
+from loadwarden.sources.text import escape_glob, read_numbered_lines
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
@@ -51,7 +55,7 @@ def csv_inferred_schema(lines: DataFrame) -> DataFrame:
     stats = fields.groupBy("path", "pos").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_int).alias("ints"),
-        F.count_if(is_int & ((as_long < _INT_MIN) | (as_long > _INT_MAX))).alias("wide"),
+        F.count_if(is_int & (as_long.isNull() | (as_long < _INT_MIN) | (as_long > _INT_MAX))).alias("wide"),
         F.count_if(F.col("v").rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$|^NaN$")).alias("numbers"),
     )
     kind = (
@@ -69,12 +73,18 @@ def csv_inferred_schema(lines: DataFrame) -> DataFrame:
 def scan_csv_pandas_api(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Reads CSV files with a header through pandas-on-Spark and returns the Spark DataFrame.
 
-    Every column is read as text and header names get ``_`` for spaces.  The
-    frame is distributed like any Spark DataFrame; no data passes through
-    the driver.
+    Every column is read as text and header names get ``_`` for spaces.  Files
+    with the same header line are read together, and the frames are joined by
+    column name; a column that a file lacks is null.  The frames are distributed
+    like any Spark DataFrame; only file names pass through the driver.
     """
     import pyspark.pandas as ps
 
-    frame = ps.read_csv(paths, dtype=str)
-    sdf = frame.to_spark()
-    return sdf.toDF(*[c.replace(" ", "_") for c in sdf.columns])
+    heads = read_numbered_lines(spark, paths).where(F.col("line_no") == 1)
+    layouts = heads.groupBy("line").agg(F.sort_array(F.collect_list("file_uri")).alias("files")).orderBy(F.desc(F.size("files")), "line")
+    frames = []
+    for layout in layouts.collect():
+        files = [escape_glob(unquote(uri)) for uri in layout["files"]]
+        frame = ps.read_csv(files, dtype=str).to_spark()
+        frames.append(frame.toDF(*[c.replace(" ", "_") for c in frame.columns]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ and escaped and unescaped forms of a character give the same string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Top-level string fields a feed settings document may carry.
@@ -23,10 +23,20 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def is_json_object(text: str) -> Column:
+    """True when the text column is one JSON object and nothing else.
+
+    The parser stops after the first value, so text behind it only shows when
+    the whole is put inside an array and inside an object.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    alone = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+    is_object = F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
+    return F.coalesce(is_object & whole & alone, F.lit(False))
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
-    v = F.try_parse_json("doc_text")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    return docs.withColumn("_v", v).withColumn("valid", is_object)
+    return docs.withColumn("_v", F.try_parse_json("doc_text")).withColumn("valid", is_json_object("doc_text"))
 
 
 def scan_json_documents(docs: DataFrame, fields=SETTINGS_FIELDS) -> DataFrame:

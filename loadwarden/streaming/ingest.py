@@ -13,12 +13,15 @@ row rewrites its own partition, so nothing is ingested twice.
 
 from __future__ import annotations
 
-import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadwarden.plans.load import BronzeStore, load_csv_files
+from loadwarden.functions import is_csv_name
+from loadwarden.plans.load import BronzeStore, load_csv_files, pending_files
 from loadwarden.schema import BRONZE_TARGET
+from loadwarden.sources.listing import list_files
 
 
 def stream_to_bronze(
@@ -36,11 +39,10 @@ def stream_to_bronze(
     ``ledger_source`` is recorded as each load's source (the landing folder
     by default).
     """
-    stream_key = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
     folder = ledger_source or source_dir
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        load_batch = f"stream-{stream_key}-{batch_id:09d}"
+        load_batch = f"stream-{stream_id(spark, checkpoint)}-{batch_id:09d}"
         if store.has_batch(load_batch):
             return
         paths = [r["path"] for r in batch.select("path").distinct().orderBy("path").collect()]
@@ -74,9 +76,28 @@ def stream_to_bronze(
         .start()
     )
     query.awaitTermination()
+    load_hidden_files(spark, source_dir, store, process, target, folder)
     return query
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint; a new checkpoint at the same path has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def load_hidden_files(spark: SparkSession, source_dir: str, store: BronzeStore, process: str, target: str, folder: str) -> None:
+    """Load CSV files whose names start with ``_`` or ``.``: file streams never report them.
+
+    The ledger tells which are loaded, so each is loaded once; refused ones are not tried again.
+    """
+    hidden = F.col("name").startswith("_") | F.col("name").startswith(".")
+    listed = list_files(spark, source_dir).where(is_csv_name("name") & hidden & (F.col("size") > 0)).select("path")
+    paths = pending_files(store, listed, target).join(store.refused().select("path"), "path", "left_anti")
+    todo = [r["path"] for r in paths.orderBy("path").collect()]
+    if todo:
+        load_csv_files(spark, store, todo, process, target, one_load_per_file=False, load_source=folder)
+
+
 def unexpected_rows_after_run(store: BronzeStore, listing: DataFrame) -> DataFrame:
     """Committed bronze rows whose file is not a listed CSV file, reported after a run."""
     from loadwarden.operators.audit import listed_csv_files, rows_from_unexpected_sources
