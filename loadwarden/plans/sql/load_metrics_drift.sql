@@ -66,5 +66,5 @@ SELECT load_dt, column_name, recorded_sum, actual_sum,
        coalesce(recorded_sum IS NOT DISTINCT FROM actual_sum
                 OR (isnan(recorded_sum) AND isnan(actual_sum))
                 -- fsum adds binary fractions, so its last digits are off
-                OR abs(recorded_sum - actual_sum) <= 1e-12 * abs(recorded_sum), false) AS matches
+                OR (NOT isnan(recorded_sum) AND abs(recorded_sum - actual_sum) <= 1e-12 * abs(recorded_sum)), false) AS matches
 FROM long
