@@ -36,7 +36,7 @@ LETTERS = byte_table((0x61, 0x7A), (0x80, 0xFF))  # after lowering ASCII capital
 NOT_NEWLINE = ~byte_table(0x0A)
 AFFIXES = 5  # prefixes and suffixes of two and three bytes, and the whole word
 CHAIN_WORDS = 200  # words of a training chain
-BLOCK_BYTES = 1 << 21  # many chains advance together
+BLOCK_BYTES = 1 << 19  # many chains advance together
 
 
 @dataclass(frozen=True)
