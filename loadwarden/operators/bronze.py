@@ -65,47 +65,20 @@ def reload_history(bronze: DataFrame) -> DataFrame:
 def repeated_measurement_rows(bronze: DataFrame) -> DataFrame:
     """Combinations of the 12 source columns that occur in two or more rows.
 
-    Grouping treats null as equal to null and NaN as equal to NaN.  One
-    partially aggregated count per combination finds the repeated ones,
-    which are few; they are checkpointed and broadcast (after a size check),
-    and loads and sources are counted only over the bronze rows that match
-    them, so bronze is shuffled once.
+    Grouping treats null as equal to null and NaN as equal to NaN.  Rows are
+    counted per combination, load and stored source first, so a combination that
+    fills much of the table is reduced to a few counts before it meets in one task.
     """
     keys = list(SOURCE_COLUMNS)
-    repeated = (
-        bronze.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") >= 2)
-        .checkpoint(eager=True)
-    )
-    small = broadcast_if_small(repeated.select(*[F.col(c).alias(f"_k_{c}") for c in keys]))
-    cond = None
-    for c in keys:
-        term = bronze[c].eqNullSafe(F.col(f"_k_{c}"))
-        cond = term if cond is None else cond & term
-    rows = bronze.join(small, cond, "left_semi")
-    per_key = (
-        rows.groupBy(*keys, "load_dt", "load_source")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("canon_source", canonical_source("load_source"))
-        .groupBy(*keys)
+    per_load = bronze.groupBy(*keys, "load_dt", "load_source").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_load.groupBy(*keys)
         .agg(
             F.sum("n").cast("bigint").alias("occurrences"),
             F.count_distinct("load_dt").alias("loads"),
-            F.count_distinct("canon_source").alias("sources"),
+            F.count_distinct(canonical_source("load_source")).alias("sources"),
         )
-    )
-    return per_key
-
-
-def latest_load_per_source(bronze: DataFrame) -> DataFrame:
-    """Per canonical source (``''`` included): its greatest load time; null only if it has none."""
-    return (
-        bronze.groupBy("load_source")
-        .agg(F.max("load_dt").alias("latest"))
-        .withColumn("source_path", canonical_source("load_source"))
-        .groupBy("source_path")
-        .agg(F.max("latest").alias("latest"))
+        .where("occurrences >= 2")
     )
 
 

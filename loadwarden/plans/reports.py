@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwarden.operators import audit, bronze, checksum, landing, ledger, parsing, scoring
+from loadwarden.operators import audit, bronze, checksum, landing, ledger, parsing, runs, scoring, shift, source_check
 from loadwarden.operators.audit import listed_csv_files
 from loadwarden.sources import json_docs
 from loadwarden.sources.tables import Tables
@@ -263,3 +263,32 @@ def refused_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed CSV files a load would refuse, why, and the first offending line."""
     t = Tables(spark, tables_dir)
     return parsing.refused_files(t.landing_files, t.landing_lines)
+
+
+def verify_against_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded file: rows of its latest load that are missing, extra or altered against the file."""
+    t = Tables(spark, tables_dir)
+    return source_check.verify_against_source(t.landing_files, t.landing_lines, t.bronze_rows)
+
+
+def altered_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded values that differ from their line in the source file."""
+    t = Tables(spark, tables_dir)
+    return source_check.altered_values(t.landing_files, t.landing_lines, t.bronze_rows)
+
+
+def ledger_bronze_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bronze source and load: the ledger row that recorded it."""
+    t = Tables(spark, tables_dir)
+    return runs.ledger_bronze_lineage(t.bronze_rows, t.load_ledger, t.load_runs)
+
+
+def run_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed CSV file: the runs that read it and whether its rows arrived."""
+    t = Tables(spark, tables_dir)
+    return runs.run_file_coverage(t.landing_files, t.load_runs, t.bronze_rows)
+
+
+def file_distribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and column: how far its values lie from the rest of its feed."""
+    return shift.file_distribution_shift(Tables(spark, tables_dir).bronze_rows)

@@ -11,6 +11,8 @@ TABLE_NAMES = (
     "load_ledger",
     "model_registry",
     "feed_settings",
+    "load_runs",
+    "export_lines",
 )
 
 

@@ -13,7 +13,7 @@ import math
 
 import duckdb
 
-TABLES = ("landing_files", "landing_lines", "bronze_rows", "load_ledger", "model_registry", "feed_settings")
+TABLES = ("landing_files", "landing_lines", "bronze_rows", "load_ledger", "load_runs", "model_registry", "feed_settings")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
