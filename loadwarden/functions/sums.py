@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 MEASURE_SUM_TYPE = DecimalType(38, 18)
 ID_SUM_TYPE = DecimalType(38, 0)
+DECIMAL_LIMIT = 1e12
 
 
 def _col(c) -> Column:
@@ -24,11 +25,13 @@ def exact_double_sum(c, decimal_type: DecimalType = MEASURE_SUM_TYPE) -> Column:
     """Aggregate: exact sum of the non-null values rounded once to a double.
 
     NaN if any value is NaN or both infinities occur, an infinity if only
-    that one occurs, null if there is no non-null value.
+    that one occurs, null if there is no non-null value.  Values from
+    ``DECIMAL_LIMIT`` on would overflow the decimal and are added as doubles.
     """
     v = _col(c).cast("double")
-    finite = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-    total = F.sum(finite.cast(decimal_type))
+    small = F.sum(F.when(F.abs(v) < DECIMAL_LIMIT, v).cast(decimal_type)).cast("double")
+    huge = F.sum(F.when((F.abs(v) >= DECIMAL_LIMIT) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v))
+    total = F.when(huge.isNull(), small).otherwise(huge + F.coalesce(small, F.lit(0.0)))
     nans = F.count_if(F.isnan(v))
     pos = F.count_if(v == F.lit(float("inf")))
     neg = F.count_if(v == F.lit(float("-inf")))
@@ -36,7 +39,7 @@ def exact_double_sum(c, decimal_type: DecimalType = MEASURE_SUM_TYPE) -> Column:
         F.when((nans > 0) | ((pos > 0) & (neg > 0)), F.lit(float("nan")))
         .when(pos > 0, F.lit(float("inf")))
         .when(neg > 0, F.lit(float("-inf")))
-        .otherwise(total.cast("double"))
+        .otherwise(total)
     )
 
 

@@ -148,15 +148,6 @@ def ledger_loads_without_rows(ledger: DataFrame, bronze: DataFrame, target: str
     )
 
 
-def recorded_rows_only(bronze: DataFrame, ledger: DataFrame, target: str = BRONZE_TARGET) -> DataFrame:
-    """Bronze without the rows of loads that have no ledger row; rows with a null load time stay."""
-    recorded = broadcast_if_small(
-        ledger_rows(ledger, target).select(F.col("load_start_dt").alias("_recorded_dt")).distinct()
-    )
-    kept = bronze.join(recorded, bronze.load_dt == recorded._recorded_dt, "left_semi")
-    return kept.unionByName(bronze.where(F.col("load_dt").isNull()))
-
-
 def load_duration_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per process: exact load count and approximate p50, p90, p99 of load duration in seconds.
 

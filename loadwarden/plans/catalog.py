@@ -17,13 +17,14 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _lit(text: str) -> str:
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """Creates the database if absent (at ``location`` when given) and describes it."""
-    where = f" LOCATION {_lit(location)}" if location else ""
+    where = f" LOCATION {sql_text(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name)}{where}")
     return spark.sql(f"DESCRIBE DATABASE {_q(name)}")
 
@@ -89,7 +90,7 @@ def register_external_table(spark: SparkSession, name: str, path: str, replace:
     """Exposes Parquet files at ``path`` as table ``name``, schema and partitions taken from the files."""
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_lit(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {sql_text(path)}")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     return spark.table(name)

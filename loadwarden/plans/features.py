@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.operators.lineage import select_features
 from loadwarden.operators.scoring import LinearModel, score
-from loadwarden.plans.catalog import _lit, _q
+from loadwarden.plans.catalog import _q, sql_text
 from loadwarden.schema import SOURCE_COLUMNS
 from loadwarden.session import checkpoint_root
 
@@ -31,8 +31,8 @@ def create_feature_table(spark: SparkSession, table: str, schema, keys: list[str
     """Declares the feature table with its key (table property ``primary_key``) and description."""
     cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet COMMENT {_lit(description)} "
-        f"TBLPROPERTIES ('primary_key' = {_lit(','.join(keys))})"
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet COMMENT {sql_text(description)} "
+        f"TBLPROPERTIES ('primary_key' = {sql_text(','.join(keys))})"
     )
 
 
@@ -89,5 +89,5 @@ def featurize_and_score(
     predictions = score(published, model)
     path = save_snapshot(predictions, snapshot_base, snapshot_day, overwrite)
     spark.sql(f"DROP TABLE IF EXISTS {snapshot_table}")
-    spark.sql(f"CREATE TABLE {snapshot_table} USING parquet LOCATION {_lit(path)}")
+    spark.sql(f"CREATE TABLE {snapshot_table} USING parquet LOCATION {sql_text(path)}")
     return spark.table(snapshot_table)

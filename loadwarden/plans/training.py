@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwarden.plans.load import read_or_empty
 from loadwarden.schema import LABEL, MEASURES, MODEL_SCHEMA
 
 
@@ -57,12 +58,9 @@ def train_quality_model(
         ]
     )
     fitted = pipeline.fit(rows)
-    try:
-        registry = spark.read.parquet(registry_path)
-    except Exception:
-        registry = spark.createDataFrame([], MODEL_SCHEMA)
+    registry = read_or_empty(spark, registry_path, MODEL_SCHEMA)
     version = next_version(registry, model_name)
-    fitted.write().overwrite().save(f"{model_dir.rstrip('/')}/{model_name}/{version}")
+    fitted.write().save(f"{model_dir.rstrip('/')}/{model_name}/{version}")
     lr = fitted.stages[-1]
     entry = {
         "model_name": model_name,
