@@ -14,6 +14,12 @@ linked when the shingles matched by an alignment within a band of
 diagonals are ``SIMILARITY`` or more of all their shingles.  Linked texts,
 directly or through others, form a class.
 
+That settles most groups.  Where texts of one group are still in different
+classes, texts of different classes are compared if they share one of their
+rarest shingles.  Of texts as similar as asked for, at least one of so many rare
+shingles is shared, so no link is lost, while texts that have only a form or
+boilerplate in common do not meet.
+
 Texts of fewer than five words have one shingle of all their words.  Null texts
 and texts without a word are in a class of their own.
 """
@@ -37,6 +43,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 KEYS = 8
 ROUNDS = 3
+SLOTS_BITS = 20  # shingles are counted in this many bits of their hash
 PAIRS = 256  # pairs whose texts are compared side by side
 BAND = 0.25  # widest shift between matched shingles, as a share of the longer text
 
@@ -133,6 +140,69 @@ def aligned_similarity(left: np.ndarray, right: np.ndarray, band: float = BAND)
     return matched / (len(left) + len(right) - matched)
 
 
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(1 << SLOTS_BITS, dtype=np.int64)
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            labelled = occurrence_labelled(*shingles(*word_hashes(block)))
+            seen += np.bincount((labelled >> U64(64 - SLOTS_BITS)).astype(np.int64), minlength=len(seen))
+    slots = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(seen[slots])], names=["slot", "n"])
+
+
+def shingle_levels(texts: DataFrame) -> np.ndarray:
+    """How common the shingles of each slot are in the one column of ``texts``, on a logarithmic scale."""
+    counts = texts.mapInArrow(_count_slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(1 << SLOTS_BITS, dtype=np.uint8)
+    levels[counts["slot"].to_numpy()] = np.minimum(255, 8 * np.log2(counts["n"].to_numpy()) + 1)
+    return levels
+
+
+def rarest(labelled: np.ndarray, first: np.ndarray, levels: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the place by rarity and the hash of the rarest shingles of each text.
+
+    There are so many of each text that any other of this similarity shares one of them.
+    """
+    text, size = owners(first), np.diff(first)
+    order = np.lexsort((labelled, levels[(labelled >> U64(64 - SLOTS_BITS)).astype(np.int64)], text))
+    place = np.arange(len(labelled)) - np.repeat(first[:-1], size)
+    taken = place <= (size - np.ceil(similarity * size - 1e-6))[text]
+    return text[taken], place[taken], labelled[order][taken]
+
+
+def _rare(levels: np.ndarray, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for block in text_blocks(batch.column(2)):
+                values, first = shingles(*word_hashes(block))
+                text, place, shingle = rarest(occurrence_labelled(values, first), first, levels, similarity)
+                own = batch.slice(done, len(block)).select([0, 1]).take(pa.array(text))
+                done += len(block)
+                size = np.diff(first)[text]
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(shingle.view(np.int64))],
+                    names=["node", "root", "size", "place", "shingle"],
+                )
+
+    return rare
+
+
+def pairs_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different ``root`` that can have the similarity, from ``node``, ``root``, ``text``."""
+    kinds = texts.schema["node"].dataType.simpleString()
+    levels = shingle_levels(texts.select("text"))
+    rare = texts.select("node", "root", "text").mapInArrow(_rare(levels, similarity), f"node {kinds}, root {kinds}, size int, place int, shingle long").checkpoint()
+    mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    met = rare.join(mixed, "shingle").checkpoint()
+    a, b = met.alias("a"), met.alias("b")
+    # Before the first shared shingle in order of rarity neither text has another of the shared ones.
+    shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = shared * (1 + similarity) >= (F.col("a.size") + F.col("b.size")) * similarity - 1e-6
+    both = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, both & enough).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def labelled(texts: pa.Array) -> list[np.ndarray]:
         out = []
@@ -191,6 +261,12 @@ def near_duplicate_classes(
     # Only texts that share a key with another are read again.
     compared = texts.join(materialized_small(central.select(F.col("node").alias("id"))), "id").checkpoint()
 
+    def judge(wanted: DataFrame) -> DataFrame:
+        mine = compared.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+        other = compared.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+        read = wanted.join(mine, "a").join(other, "b").select("a", "b", "text_a", "text_b")
+        return read.mapInArrow(_verify(similarity), f"a {id_type}, b {id_type}, near boolean").checkpoint()
+
     links = None
     for _ in range(rounds):
         heads = left.groupBy("key").agg(F.min(F.struct((-F.col("weight")).alias("weight"), "node")).alias("head"), F.count("*").alias("n")).where("n > 1")
@@ -199,10 +275,7 @@ def near_duplicate_classes(
         wanted = pairs.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
         if links is not None:
             wanted = wanted.join(links, ["a", "b"], "left_anti")
-        mine = compared.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        other = compared.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        read = wanted.join(mine, "a").join(other, "b").select("a", "b", "text_a", "text_b")
-        judged = read.mapInArrow(_verify(similarity), f"a {id_type}, b {id_type}, near boolean").checkpoint()
+        judged = judge(wanted)
         links = judged if links is None else links.unionByName(judged)
         near = links.where("near").select(F.col("a").alias("node"), F.col("b").alias("head"), F.lit(True).alias("near"))
         rest = pairs.join(near, ["node", "head"], "left_anti").select("key", "node", "weight").checkpoint()
@@ -210,6 +283,17 @@ def near_duplicate_classes(
         if not left.limit(1).count():
             break
     roots = smallest_connected(links.where("near"))
+
+    settled = grouped.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    mixed = settled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    unsettled = settled.join(mixed, "key").select("node", "root").distinct().checkpoint()
+    if unsettled.limit(1).count():
+        wanted = pairs_by_rare_shingles(unsettled.join(compared, unsettled["node"] == compared["id"]), similarity)
+        root_of = settled.select("node", "root").distinct()
+        near = judge(wanted).where("near")
+        near = near.join(root_of.toDF("a", "root_a"), "a").join(root_of.toDF("b", "root_b"), "b")
+        merged = smallest_connected(near.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "lowest")
+        roots = root_of.join(merged, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
     members = sketches.join(distinct.select(*same, "node"), same).join(roots, "node", "left")
     classes = members.groupBy("id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
     found = texts.select("id").join(classes, "id", "left")

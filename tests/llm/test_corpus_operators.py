@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadwarden.llm.mixing import count_words, mix_documents, plan_mix, settle, source_targets
-from loadwarden.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from loadwarden.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicate_classes
 from loadwarden.llm.packing import bucket_bounds, pack_documents
 from loadwarden.llm.repeated_spans import remove_repeats
 from loadwarden.llm.vector_search import nearest
@@ -52,6 +52,14 @@ def _edited(text, seed, edits):
     return " ".join(words)
 
 
+def _similar(texts, pairs=None):
+    """The pairs of texts that share 0.8 or more of their five-word shingles in order."""
+    words = [t.split() for t in texts]
+    grams = [np.array([hash(tuple(w[i : i + 5])) for i in range(len(w) - 4)]) for w in words]
+    pairs = itertools.combinations(range(len(texts)), 2) if pairs is None else pairs
+    return [(a, b) for a, b in pairs if aligned_similarity(grams[a], grams[b]) >= 0.8]
+
+
 def test_near_duplicates_form_classes(spark):
     base = prose(3, 300)
     texts = [base] + [_edited(base, i, 4) for i in range(40)] + [base.upper() + "!", _edited(base, 99, 120)] + [prose(i, 200) for i in range(100, 110)]
@@ -61,6 +69,17 @@ def test_near_duplicates_form_classes(spark):
     assert all(found[i] == i for i in range(42, len(texts)))
 
 
+def test_copies_of_texts_on_one_form_are_found(spark):
+    form, n = prose(1, 240), 150
+    own = [f"{form} {prose(1000 + i, 60)}" for i in range(n)]
+    texts = own + [_edited(t, i, 5) for i, t in enumerate(own)]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    similar = _similar(texts)
+    assert all((i, i + n) in similar for i in range(n))
+    assert [(a, b) for a, b in similar if found[a] != found[b]] == []
+    assert len(set(found.values())) == n
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, odd_texts() + ["no id", "repeated id", "repeated id"], [*range(10), None, 20, 20])
     rows = [(r["doc_id"], r["class_id"]) for r in near_duplicate_classes(docs).collect()]
