@@ -80,6 +80,19 @@ def test_copies_of_texts_on_one_form_are_found(spark):
     assert len(set(found.values())) == n
 
 
+def test_successive_versions_stay_linked(spark):
+    texts = []
+    for chain in range(60):
+        texts.append(prose(chain, 300))
+        for version in range(1, 10):
+            texts.append(_edited(texts[-1], 100 * chain + version, 5))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    neighbours = [(i, i + 1) for i in range(len(texts) - 1) if i % 10 < 9]
+    similar = _similar(texts, neighbours)
+    assert len(similar) > 500
+    assert [(a, b) for a, b in similar if found[a] != found[b]] == []
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, odd_texts() + ["no id", "repeated id", "repeated id"], [*range(10), None, 20, 20])
     rows = [(r["doc_id"], r["class_id"]) for r in near_duplicate_classes(docs).collect()]
