@@ -24,8 +24,14 @@ PSEUDONYM_KEY = "corpus-release"
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and jumbles in which no language has ``LEAST_SHARE`` of the words."""
-    judged = identify_languages(docs, train_language_model(docs))
+    """Drop texts without a letter and jumbles in which no language has ``LEAST_SHARE`` of the words.
+
+    Where no document is labelled there is no language to tell, and every text with a letter stays.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, model)
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SHARE)
     return judged.where(clear).select(docs.columns)
 

@@ -188,6 +188,13 @@ def test_batches_stay_within_budget(spark):
         assert all(r["n_tokens"] <= length for r in batch) and (len(batch) == 1 or len(batch) * length <= 500)
 
 
+def test_documents_without_language_labels_stay(spark, tmp_path):
+    docs = documents(spark, ["plain words", "слова", "|| ## 12", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path):
     texts = odd_texts() + [prose(i, 70) for i in range(20)]
     for name, rows in (("odd", texts), ("empty", [])):
