@@ -2,7 +2,9 @@
 
 Values are found by pattern and checked: card numbers by their check digit,
 network addresses by the range of their parts, dates against the calendar.
-What fails its check stays as it is.  A keyed Feistel network then permutes the
+What fails its check stays as it is.  Numbers side by side are first read as one
+card number and, if that fails, as the dates, phone and card numbers they are made of.
+A keyed Feistel network then permutes the
 value among all values of the same format, so two values never share a
 pseudonym, equal values get equal ones in every document, and card numbers,
 addresses and dates stay valid:
@@ -30,8 +32,13 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 SECRET = r"(?<![\w])[0-9a-fA-F]{32,128}(?![\w])"
 DATE = r"(?<![\w.])(?:[12]\d{3}([-/])[01]\d\1[0-3]\d|[0-3]\d\.[01]\d\.[12]\d{3})(?![\w])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-CARD = r"(?<![\w])\d(?:[ -]?\d){12,18}(?![\w])"
+# All numbers side by side, up to one that starts an address, a phone number or a date with other marks.
+CARD = r"(?<![\w])(?=\d(?:[ -]?\d){12})\d++(?![\w])(?:[ -](?!\d{1,4}[./]\d)\d++(?![\w]))*+"
 PHONE = r"(?<![\w])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w])"
+# What numbers side by side are made of: dates, phone numbers, and the groups between them.
+DASHED = r"[12]\d{3}-[01]\d-[0-3]\d(?!\d)|\d{3}[ -]\d{3}[ -]\d{4}(?!\d)"
+PART = rf"(?<!\d)(?:{DASHED}|\d++(?:[ -](?!{DASHED})\d++)*+)"
+USUAL_CARD = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5})[ -]?$"
 ANY = "|".join((SECRET, DATE, ADDRESS, CARD, PHONE, EMAIL))
 
 CALENDAR_START = "1800-01-01"
@@ -106,6 +113,47 @@ def _card(value: Column, key: str) -> Column:
     return _with(_only_digits(value), replaced)
 
 
+def _is_card(value: Column) -> Column:
+    return _with(_only_digits(value), lambda digits: F.when(F.length(digits).between(13, 19), _luhn_sum(digits) % 10 == 0).otherwise(False))
+
+
+def _card_pieces(value: Column) -> Column:
+    """Groups of digits cut into card numbers and single groups; cards in their usual layout go first."""
+
+    def cut(groups: Column) -> Column:
+        n = F.size(groups)
+        joined = lambda i, end: F.array_join(F.slice(groups, i + 1, end - i), "")
+        # The end of the longest card that starts at group i and ends at ``last`` or before; null if there is none.
+        longest = lambda i, last, fits: F.filter(F.sequence(F.least(last, i + 19), i + 1, F.lit(-1)), lambda end: _with(joined(i, end), fits))
+        first = lambda ends: F.get(ends, F.lit(0))
+        usual = F.transform(F.sequence(F.lit(0), n - 1), lambda i: first(longest(i, n, lambda v: v.rlike(USUAL_CARD) & _is_card(v))))
+
+        def scan(ends: Column) -> Column:
+            def step(state: Column, i: Column) -> Column:
+                ahead = F.filter(F.sequence(i, F.least(i + 19, n - 1)), lambda k: F.get(ends, k).isNotNull())
+                other = first(longest(i, F.coalesce(first(ahead), n), _is_card))
+                end = F.coalesce(F.get(ends, i), F.when(first(ahead).isNull() | (first(ahead) > i), other), i + 1)
+                taken = _with(end, lambda e: F.struct(F.array_append(state["pieces"], joined(i, e)).alias("pieces"), e.alias("next")))
+                return F.when(i < state["next"], state).otherwise(taken)
+
+            start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("next"))
+            return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda state: state["pieces"])
+
+        return _with(usual, scan)
+
+    return _with(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), cut)
+
+
+def _pieces(value: Column) -> Column:
+    """A found value as the values it is made of, in order, with what stands between them."""
+    parts = F.regexp_extract_all(value, F.lit(PART), F.lit(0))
+    between = F.split(value, PART, -1)
+    whole = lambda part: part.rlike(f"^(?:{DASHED})$")
+    cut = F.flatten(F.transform(parts, lambda part, i: F.concat(F.array(F.get(between, i)), F.when(whole(part), F.array(part)).otherwise(_card_pieces(part)))))
+    is_run = value.rlike(f"^(?:{CARD})$") & ~value.rlike(f"^(?:{SECRET})$")
+    return F.when(is_run & ~_is_card(value), cut).otherwise(F.array(value))
+
+
 def _phone(value: Column, key: str) -> Column:
     local = F.right(_only_digits(value), F.lit(10))
     country = F.when(value.startswith("+"), "1").otherwise("")
@@ -155,8 +203,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(SECRET), _secret(value, key))
         .when(whole(DATE), _date(value, key))
         .when(whole(ADDRESS), _address(value, key))
-        .when(whole(CARD), _card(value, key))
-        .otherwise(_phone(value, key))
+        .when(whole(PHONE), _phone(value, key))
+        .when(_is_card(value), _card(value, key))
+        .otherwise(value)
     )
 
 
@@ -166,11 +215,11 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Use one secret ``key`` for all tables whose values must stay linked.
     """
     columns = [c for c in docs.columns if c.lower() != "n_replaced"]
-    found = docs.select(*[F.col(f"`{c}`") for c in columns], F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)).alias("_found"))
-    renamed = found.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
+    found = docs.select(*[F.col(f"`{c}`") for c in columns], F.transform(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)), _pieces).alias("_found"))
+    renamed = found.withColumn("_new", F.transform("_found", lambda pieces: F.transform(pieces, lambda v: pseudonym(v, key))))
     between = F.split(F.col(text), ANY, -1)
-    rebuilt = F.array_join(F.zip_with(between, "_new", lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
-    replaced = F.size(F.filter(F.zip_with("_found", "_new", lambda old, new: old != new), lambda changed: changed))
+    rebuilt = F.array_join(F.zip_with(between, "_new", lambda kept, new: F.concat(kept, F.coalesce(F.array_join(new, ""), F.lit("")))), "")
+    replaced = F.size(F.filter(F.zip_with(F.flatten("_found"), F.flatten("_new"), lambda old, new: old != new), lambda changed: changed))
     return renamed.select(
         *[F.when(F.size("_found") > 0, rebuilt).otherwise(F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in columns],
         F.when(F.size("_found") > 0, replaced).otherwise(0).alias("n_replaced"),

@@ -119,6 +119,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [rows[i + 2]["text"] for i in range(10)] == odd_texts()
 
 
+def test_numbers_side_by_side_are_all_replaced(spark):
+    # Made-up personal data; each bracket holds a value that must not stay.
+    marked = [
+        "[4111 1111 1111 1111] 12/27", "[4111111111111111] 123", "12 [4111 1111 1111 1111]", "[555-123-4567] [555-987-6543]",
+        "1234 567 [4111 1111 1111 1111] [4111-1111-1111-1111] 99", "[4111 1111 1111 1111] [2021-03-04]", "[4111 1111 1111 1111] [555.123.4567]",
+        "[41111111 11111111] 12/27", "[4111111111111111] [10.0.0.7]", "1 2 3 4 5 6 7 8 9 1 2 3 4",
+    ]
+    rows = {r["doc_id"]: r for r in pseudonymize(documents(spark, [re.sub(r"[\[\]]", "", t) for t in marked]), "key").collect()}
+    for i, t in enumerate(marked):
+        values = re.findall(r"\[(.*?)\]", t)
+        assert rows[i]["n_replaced"] == len(values), (t, rows[i]["text"])
+        assert not [v for v in values if v in rows[i]["text"]]
+        assert re.fullmatch(re.sub(r"\\\[.*?\\\]", r"[\\d .-]+", re.escape(t)), rows[i]["text"]), (t, rows[i]["text"])
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(7 * 12).select((F.col("id") / 12).cast("long").alias("a"), (F.col("id") % 12).alias("b"))
     moved = pairs.select(feistel(F.col("a"), F.col("b"), F.lit(7).cast("long"), F.lit(12).cast("long"), "k", "t").alias("m")).select("m.*").collect()
