@@ -10,9 +10,13 @@ pseudonym, equal values get equal ones in every document, and card numbers,
 addresses and dates stay valid:
 
 * card numbers of 13 to 19 digits keep their separators and get a new check digit;
-* North American phone numbers keep their layout and country code;
-* IPv4 addresses move within all addresses;
-* dates (year first, or day first with dots) move within the years 1800 to 2199;
+* phone numbers keep their layout and country code;
+* US social security numbers move within the ranges that are given out;
+* IBANs keep their country and letters and get new check digits;
+* IPv4 addresses move within all addresses, and so do IPv6 addresses, written in full;
+* dates (year first, day first with dots, or with slashes) move within the years
+  1800 to 2199; with slashes the month comes first in the new date, and in the old
+  one wherever it can;
 * long hexadecimal secrets stay as long as they were.
 
 E-mail addresses have no fixed format to permute within; they become a keyed
@@ -28,18 +32,32 @@ from loadwarden.llm.tables import read_table
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}_.%+-])[\p{L}\p{M}\p{N}_.%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+"
 SECRET = r"(?<![\w])[0-9a-fA-F]{32,128}(?![\w])"
 DATE = r"(?<![\w.])(?:[12]\d{3}([-/])[01]\d\1[0-3]\d|[0-3]\d\.[01]\d\.[12]\d{3})(?![\w])"
+SLASHED = r"(?<![\w/.])[0-3]?\d/[0-3]?\d/[12]\d{3}(?![\w/])"
+SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}  # by length
+IBAN = r"(?<![\w])(?=[A-Z]{2}\d\d)(?:" + "|".join(rf"(?:{names})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in IBAN_COUNTRIES.items()) + r")(?![\w])"
+HEX_GROUPS = r"[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4})"
+LONG_ADDRESS = rf"(?<![\w:.])(?=[a-fA-F:]*\d)(?=[0-9a-fA-F]{{0,4}}:)(?:{HEX_GROUPS}{{7}}|(?:{HEX_GROUPS}{{0,6}})?::(?:{HEX_GROUPS}{{0,6}})?)(?![\w:]|\.\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 # All numbers side by side, up to one that starts an address, a phone number or a date with other marks.
 CARD = r"(?<![\w])(?=\d(?:[ -]?\d){12})\d++(?![\w])(?:[ -](?!\d{1,4}[./]\d)\d++(?![\w]))*+"
 PHONE = r"(?<![\w])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w])"
 # What numbers side by side are made of: dates, phone numbers, and the groups between them.
-DASHED = r"[12]\d{3}-[01]\d-[0-3]\d(?!\d)|\d{3}[ -]\d{3}[ -]\d{4}(?!\d)"
+DASHED = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\d)|[12]\d{3}-[01]\d-[0-3]\d(?!\d)|\d{3}[ -]\d{3}[ -]\d{4}(?!\d)"
 PART = rf"(?<!\d)(?:{DASHED}|\d++(?:[ -](?!{DASHED})\d++)*+)"
 USUAL_CARD = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5})[ -]?$"
-ANY = "|".join((SECRET, DATE, ADDRESS, CARD, PHONE, EMAIL))
+# A phone number ends where a date, another phone number or a card number starts.
+NEXT = rf"{DASHED}|\d\d?/\d|\d{{3}}\.\d{{3}}\.\d{{4}}|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d|\d{{13}}"
+ABROAD = rf"(?<![\w])(?:\+1[ .-]?(?=\d)|\+[2-9])(?:(?:[ .-](?!{NEXT}))?\(?\d\)?){{7,14}}(?![\w])"
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+ANY = "|".join((SECRET, DATE, SLASHED, SOCIAL, IBAN, LONG_ADDRESS, ADDRESS, CARD, PHONE, ABROAD, EMAIL))
 
 CALENDAR_START = "1800-01-01"
 CALENDAR_PARTS = (189, 773)  # their product is the number of days in 400 years
@@ -160,6 +178,57 @@ def _phone(value: Column, key: str) -> Column:
     return _with(F.concat(country, _permuted(local, key, "phone")), lambda d: _in_layout(value, d))
 
 
+def _abroad(value: Column, key: str) -> Column:
+    def replaced(digits: Column) -> Column:
+        country = F.regexp_extract(digits, COUNTRY_CODE, 0)
+        return F.concat(country, _permuted(F.substr(digits, F.length(country) + 1), key, "phone"))
+
+    return _with(_with(_only_digits(value), replaced), lambda d: _in_layout(value, d))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Areas 001 to 899 without 666, groups from 01 and serial numbers from 0001 are given out."""
+    part = lambda at, n: F.substring(value, at, n).cast("long")
+    size = lambda n: F.lit(n).cast("long")
+    area = part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1)
+    moved = feistel(area, (part(5, 2) - 1) * 9999 + part(8, 4) - 1, size(898), size(99 * 9999), key, "social")
+    padded = lambda x, n: F.lpad(x.cast("string"), n, "0")
+    return _with(moved, lambda p: F.concat_ws("-", padded(p["a"] + F.when(p["a"] >= 665, 2).otherwise(1), 3), padded(F.floor(p["b"] / 9999) + 1, 2), padded(p["b"] % 9999 + 1, 4)))
+
+
+def _iban_check(plain: Column) -> Column:
+    """The two check digits that an IBAN without spaces must have."""
+
+    def add(rest: Column, char: Column) -> Column:
+        number = F.when(char.between("0", "9"), char.cast("int")).otherwise(F.ascii(char) - 55)
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    chars = F.split(F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 2), F.lit("00")), "")
+    return F.lpad((98 - F.aggregate(F.filter(chars, lambda c: c != ""), F.lit(0), add)).cast("string"), 2, "0")
+
+
+def _iban(value: Column, key: str) -> Column:
+    def replaced(plain: Column) -> Column:
+        account = _only_digits(F.substr(plain, F.lit(5)))
+        moved = _with(_permuted(account, key, "iban"), lambda d: _in_layout(plain, F.concat(F.lit("00"), d)))
+        renewed = _with(moved, lambda p: _in_layout(value, F.concat(_iban_check(p), _only_digits(F.substr(p, F.lit(5))))))
+        # Every country's account numbers have several digits.
+        valid = (F.substring(plain, 3, 2) == _iban_check(plain)) & (F.length(account) > 1)
+        return F.when(valid, renewed).otherwise(value)
+
+    return _with(F.translate(value, " ", ""), replaced)
+
+
+def _long_address(value: Column, key: str) -> Column:
+    groups = lambda text: F.filter(F.split(text, ":"), lambda g: g != "")
+    halves = F.split(value, "::")
+    left, right = groups(halves[0]), groups(F.coalesce(F.get(halves, F.lit(1)), F.lit("")))
+    missing = F.array_repeat(F.lit("0"), 8 - F.size(left) - F.size(right))
+    full = F.array_join(F.transform(F.concat(left, missing, right), lambda g: F.lpad(F.lower(g), 4, "0")), "")
+    written = lambda h: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.substr(h, i * 4 + 1, F.lit(4))), ":")
+    return F.when(F.size(left) + F.size(right) <= 8, _with(_with(full, lambda h: _secret(h, key)), written)).otherwise(value)
+
+
 def _address(value: Column, key: str) -> Column:
     def replaced(parts: Column) -> Column:
         half = F.lit(65536).cast("long")
@@ -172,15 +241,19 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    year_first = F.substr(value, F.lit(5), F.lit(1)).isin("-", "/")
-    mark = F.when(year_first, F.substr(value, F.lit(5), F.lit(1))).otherwise(".")
-    iso = F.when(year_first, F.translate(value, "/", "-")).otherwise(F.regexp_replace(value, r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1"))
+    slashed = value.rlike(r"^\d\d?/")
+    year_first = F.substr(value, F.lit(5), F.lit(1)).isin("-", "/") & ~slashed
+    mark = F.when(year_first, F.substr(value, F.lit(5), F.lit(1))).when(slashed, "m").otherwise(".")
+    parts = F.transform(F.split(value, "/"), lambda p: F.lpad(p, F.greatest(F.length(p), F.lit(2)), F.lit("0")))
+    month_first = F.get(parts, F.lit(0)) <= "12"
+    month, day_of_month = F.when(month_first, F.get(parts, F.lit(0))).otherwise(F.get(parts, F.lit(1))), F.when(month_first, F.get(parts, F.lit(1))).otherwise(F.get(parts, F.lit(0)))
+    iso = F.when(slashed, F.concat_ws("-", F.get(parts, F.lit(2)), month, day_of_month)).when(year_first, F.translate(value, "/", "-")).otherwise(F.regexp_replace(value, r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1"))
     start, (left, right) = F.to_date(F.lit(CALENDAR_START)), CALENDAR_PARTS
 
     def replaced(day: Column) -> Column:
         size = lambda n: F.lit(n).cast("long")
         moved = _with(feistel(F.floor(day / right), day % right, size(left), size(right), key, "date"), lambda p: F.date_add(start, (p["a"] * right + p["b"]).cast("int")))
-        pattern = lambda d: F.when(mark == ".", F.date_format(d, "dd.MM.yyyy")).when(mark == "/", F.date_format(d, "yyyy/MM/dd")).otherwise(F.date_format(d, "yyyy-MM-dd"))
+        pattern = lambda d: F.when(mark == ".", F.date_format(d, "dd.MM.yyyy")).when(mark == "m", F.date_format(d, "MM/dd/yyyy")).when(mark == "/", F.date_format(d, "yyyy/MM/dd")).otherwise(F.date_format(d, "yyyy-MM-dd"))
         return F.when(day.between(0, left * right - 1), _with(moved, pattern)).otherwise(value)
 
     return _with(F.date_diff(F.try_to_date(iso, "yyyy-MM-dd"), start), replaced)
@@ -201,9 +274,13 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(F.contains(value, F.lit("@")), _email(value, key))
         .when(whole(SECRET), _secret(value, key))
-        .when(whole(DATE), _date(value, key))
+        .when(whole(DATE) | whole(SLASHED), _date(value, key))
+        .when(whole(SOCIAL), _social(value, key))
+        .when(whole(IBAN), _iban(value, key))
+        .when(whole(LONG_ADDRESS), _long_address(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(PHONE), _phone(value, key))
+        .when(whole(ABROAD), _abroad(value, key))
         .when(_is_card(value), _card(value, key))
         .otherwise(value)
     )

@@ -134,6 +134,26 @@ def test_numbers_side_by_side_are_all_replaced(spark):
         assert re.fullmatch(re.sub(r"\\\[.*?\\\]", r"[\\d .-]+", re.escape(t)), rows[i]["text"]), (t, rows[i]["text"])
 
 
+def test_common_numbers_dates_and_addresses_are_replaced(spark):
+    # Made-up personal data; the second list fails the checks and stays.
+    values = [
+        "03/14/1985", "14/03/1985", "3/4/1985", "123-45-6789", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "+44 20 7946 0958", "+442079460958", "+49 (0)30 123456",
+        "+15551234567", "2001:db8::8a2e:370:7334", "fe80::1", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "josé@example.com", "maría@example.com", "анна@пример.рф",
+    ]
+    kept = ["13/32/1985", "000-12-3456", "GB83 WEST 1234 5698 7654 32", "std::vector", "12:30:45", "1/2", "+44"]
+    rows = {r["doc_id"]: r for r in pseudonymize(documents(spark, [f"see {v} USD" for v in values + kept]), "key").collect()}
+    new = [re.fullmatch("see (.*) USD", rows[i]["text"])[1] for i in range(len(values + kept))]
+    assert new[len(values) :] == kept
+    for i, v in enumerate(values):
+        assert new[i] != v and rows[i]["n_replaced"] == 1, (v, new[i])
+    assert new[0] == new[1] and new[10] == new[12]
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", new[3]) and re.fullmatch(r"\+44 \d\d \d{4} \d{4}", new[6]) and new[7] == new[6].replace(" ", "")
+    for iban in (new[4], new[5]):
+        plain = iban.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert all("@example.com" in e and e.isascii() for e in new[13:16])
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(7 * 12).select((F.col("id") / 12).cast("long").alias("a"), (F.col("id") % 12).alias("b"))
     moved = pairs.select(feistel(F.col("a"), F.col("b"), F.lit(7).cast("long"), F.lit(12).cast("long"), "k", "t").alias("m")).select("m.*").collect()
