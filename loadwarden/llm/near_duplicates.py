@@ -303,16 +303,21 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest id.
 
-    Of rows that share an id the one with the smallest text stays.  Rows
-    without an id stay.
+    Rows that share an id but not the text are documents of their own; of rows
+    that share both one stays.  Rows without an id stay.
     """
-    classes = near_duplicate_classes(docs, id_column, text, **options)
-    dropped = classes.where(F.col(id_column) != F.col("class_id")).select(id_column).distinct()
-    kept = docs.join(materialized_small(dropped), id_column, "left_anti").select(docs.columns)
-    shared = materialized_small(docs.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").select(id_column))
-    single = kept.join(shared, id_column, "left_anti").select(docs.columns)
-    first = kept.join(shared, id_column, "left_semi").groupBy(id_column).agg(F.min_by(F.struct(*docs.columns), F.coalesce(text, F.lit(""))).alias("row"))
-    return single.unionByName(first.select("row.*"))
+    key, named = id_column, docs
+    known = docs.where(F.col(id_column).isNotNull())
+    repeated = known.groupBy(id_column).count().where("count > 1").limit(1).count()
+    if repeated:
+        key = "_row"
+        named = docs.withColumn(key, F.when(F.col(id_column).isNotNull(), F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text"))))
+    classes = near_duplicate_classes(named, key, text, **options)
+    dropped = classes.where(F.col(key) != F.col("class_id")).select(key).distinct()
+    kept = named.join(materialized_small(dropped), key, "left_anti")
+    if repeated:
+        kept = kept.where(F.col(key).isNull()).unionByName(kept.where(F.col(key).isNotNull()).dropDuplicates([key]))
+    return kept.select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,6 +100,12 @@ def test_near_duplicates_of_odd_rows(spark):
     assert sorted((r["doc_id"] for r in drop_near_duplicates(docs).collect()), key=str) == sorted([*range(9), None, 20], key=str)
 
 
+def test_a_repeated_id_drops_only_the_copy(spark):
+    texts = [prose(1, 80), prose(1, 80), prose(2, 80), prose(3, 80), prose(3, 80)]
+    kept = drop_near_duplicates(documents(spark, texts, [1, 7, 7, 7, 7])).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, texts[0]), (7, texts[2]), (7, texts[3])])
+
+
 def _best(vectors, query, k=5):
     quantised = {i: [np.floor(256 * np.float64(x)) for x in v] for i, v in vectors.items()}
     scores = [(-int(sum(a * b for a, b in zip(quantised[query], v))), i) for i, v in quantised.items() if i != query]
