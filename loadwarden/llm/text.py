@@ -138,6 +138,15 @@ def ngram_hash(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray
     return value, at
 
 
+def sequence_hash(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each run ``values[start:stop]``, in constant time per run."""
+    n = len(values)
+    _Powers.reach(n + 1)
+    prefix = np.zeros(n + 1, dtype=U64)
+    np.cumsum(mix(values) * _Powers.up[:n], out=prefix[1:])
+    return mix((prefix[stops] - prefix[starts]) * _Powers.down[starts] + (stops - starts).astype(U64))
+
+
 def sums_per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of ``values`` (one for each run) in each text; 0 where a text has none."""
     total = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)
