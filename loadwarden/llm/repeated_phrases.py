@@ -33,15 +33,16 @@ from pyspark.sql import functions as F
 from loadwarden.llm.repeated_spans import anchors
 from loadwarden.llm.tables import read_table
 from loadwarden.llm.text import NOT_SPACE, U64, Block, mix, ngram_hash, owners, sequence_hash, text_blocks
-from loadwarden.session import checkpoint_root
+from loadwarden.operators.joins import broadcast_if_small
+from loadwarden.session import checkpoint_root, scratch_path
 
 WINDOW = 50
-GRAM = 8
+GRAM = 20
 SHARD_RUNS = 15_000
 _DIGITS = 128  # symbols of each kind in an automaton; a node looks through its children one by one
 
-_RUN = "doc long, anchor long, a long, b long, before long, after long"
-_PASSAGE = "a long, b long, first long, last long, phrase string, windows array<struct<a: long, b: long>>"
+_RUN = "doc long, anchor long, run long, sides long"
+_PASSAGE = "run long, first long, last long, phrase string, windows array<struct<a: long, b: long>>"
 _FOUND = "id long, n_words long, removed array<struct<start: int, stop: int>>, kept string"
 
 
@@ -50,11 +51,6 @@ def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return block.span_hash(starts, ends), first
 
 
-def _both_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """128 bits for each run of words."""
-    return sequence_hash(words, starts, stops), sequence_hash(mix(words + U64(0xA5A5)), starts, stops)
-
-
 def runs_of_windows(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Neighbouring windows with one anchor: the run's text, anchor, first word and the end of its last word."""
     grams, _ = ngram_hash(words, np.array([0, len(words)]), GRAM)
@@ -81,12 +77,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(block)
             words, first = _words(block)
             text, anchor, start, stop = runs_of_windows(words, first)
-            a, b = _both_hashes(words, start, stop)
-            before, after = np.zeros_like(a), np.zeros_like(a)
+            run = sequence_hash(words, start, stop)
+            before, after = np.zeros_like(run), np.zeros_like(run)
             same = text[1:] == text[:-1]
-            before[1:][same], after[:-1][same] = a[:-1][same], a[1:][same]
-            columns = [own[text], *[x.view(np.int64) for x in (anchor, a, b, before, after)]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "anchor", "a", "b", "before", "after"])
+            before[1:][same], after[:-1][same] = run[:-1][same], run[1:][same]
+            columns = [own[text], *[x.view(np.int64) for x in (anchor, run, mix(mix(before) + after))]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "anchor", "run", "sides"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,25 +94,25 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(block)
             words, first = _words(block)
             text, _, start, stop = runs_of_windows(words, first)
-            a, b = _both_hashes(words, start, stop)
+            run = sequence_hash(words, start, stop).view(np.int64).tolist()
             starts = np.arange(max(0, len(words) - WINDOW + 1))
-            window_a, window_b = (h.view(np.int64) for h in _both_hashes(words, starts, starts + WINDOW))
+            # Windows meet those of the whole corpus, so they are told apart by 128 bits.
+            window_a, window_b = (sequence_hash(w, starts, starts + WINDOW).view(np.int64) for w in (words, mix(words + U64(1))))
             bounds = np.searchsorted(text, np.arange(len(block) + 1))
             rows = []
             for i, (doc, whole, wanted) in enumerate(zip(*(asked.column(k).to_pylist() for k in range(3)))):
-                left = {(w["a"], w["b"]): w for w in wanted}
+                left = {w["run"]: w for w in wanted}
                 spoken, open_run = None, None
                 for r in range(bounds[i], bounds[i + 1]):
-                    key = (int(a[r].view(np.int64)), int(b[r].view(np.int64)))
-                    known = left.pop(key, None)
+                    known = left.pop(run[r], None)
                     if known is None:
                         open_run = None
                         continue
                     spoken = spoken or whole.encode().split()
-                    if open_run and open_run["follows"] and known["led"]:
+                    if open_run and open_run["enclosed"] and known["enclosed"]:
                         rows[-1][2] = stop[r]
                     else:
-                        rows.append([(*key, doc, known["last"]), start[r], stop[r], known["mixed"], spoken, first[i]])
+                        rows.append([(run[r], doc, known["last"]), start[r], stop[r], known["mixed"], spoken, first[i]])
                     open_run = known
             out = []
             for head, begin, end, mixed, spoken, offset in rows:
@@ -128,7 +124,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 _PASSAGE_SCHEMA = pa.schema(
     [
-        *[(name, pa.int64()) for name in ("a", "b", "first", "last")],
+        *[(name, pa.int64()) for name in ("run", "first", "last")],
         ("phrase", pa.string()),
         ("windows", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))),
     ]
@@ -141,34 +137,34 @@ def window_runs(texts: DataFrame) -> DataFrame:
 
 
 def recurring_passages(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Passages of several documents: ``a`` and ``b`` name the run they begin with, ``phrase`` is their text.
+    """Passages of several documents: ``run`` is the hash of the run they begin with, ``phrase`` their text.
 
     ``first`` is the smallest document that has any of the passage, and ``earliest``, where it is
     not null, lists the windows (``at``) that recur, each with its own smallest document.
     """
-    kinds = runs.groupBy("anchor", "a", "b").agg(
-        F.min("doc").alias("first"),
-        F.max("doc").alias("last"),
-        ((F.min("after") == F.max("after")) & (F.min("after") != 0)).alias("follows"),
-        ((F.min("before") == F.max("before")) & (F.min("before") != 0)).alias("led"),
-    ).checkpoint()
-    shared = kinds.groupBy("anchor").agg(F.min("first").alias("low"), F.max("last").alias("high"), (F.count("*") > 1).alias("mixed"))
+    kinds = runs.groupBy("anchor", "run").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("sides") == F.max("sides")).alias("enclosed")
+    )
+    shared = runs.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), (F.min("run") < F.max("run")).alias("mixed"))
     wanted = kinds.join(shared.where("low < high").select("anchor", "mixed"), "anchor")
-    # A run takes part in a longer passage only if its windows occur nowhere but in it.
-    run = F.struct("a", "b", "last", "mixed", (F.col("follows") & ~F.col("mixed")).alias("follows"), (F.col("led") & ~F.col("mixed")).alias("led"))
-    asked = wanted.groupBy(F.col("first").alias("id")).agg(F.collect_list(run).alias("wanted"))
-    passages = texts.join(asked, "id").select("id", "text", "wanted").mapInArrow(_passages, _PASSAGE).checkpoint()
-
-    windows = passages.where(F.size("windows") > 0).select(
-        F.col("a").alias("run_a"), F.col("b").alias("run_b"), "first", "last", F.posexplode("windows").alias("at", "window")
-    ).select("run_a", "run_b", "first", "last", "at", "window.*")
+    # Runs are joined to a longer passage if they stand between the same neighbours everywhere,
+    # and if their windows occur nowhere else.
+    run = F.struct("run", "last", "mixed", (F.col("enclosed") & ~F.col("mixed")).alias("enclosed"))
+    asked = wanted.groupBy(F.col("first").alias("id")).agg(F.collect_list(run).alias("wanted")).checkpoint()
+    # While their ids are few enough to broadcast, only the documents asked for are shuffled.
+    ids = broadcast_if_small(asked.select("id"))
+    cut = texts.join(ids, "id", "left_semi").join(asked, "id").select("id", "text", "wanted").mapInArrow(_passages, _PASSAGE)
+    passages = cut.withColumn("passage", F.monotonically_increasing_id()).checkpoint()
+
+    windows = passages.where(F.size("windows") > 0).select("passage", "first", "last", F.posexplode("windows").alias("at", "window"))
+    windows = windows.select("passage", "first", "last", "at", "window.*")
     recur = windows.groupBy("a", "b").agg(F.min("first").alias("earliest"), F.max("last").alias("latest")).where("earliest < latest")
-    inside = windows.join(recur, ["a", "b"]).groupBy("run_a", "run_b").agg(
+    inside = windows.join(recur, ["a", "b"]).groupBy("passage").agg(
         F.collect_list(F.struct("at", F.col("earliest").alias("first"))).alias("earliest"), F.min("earliest").alias("low")
     )
-    named = passages.join(inside, (F.col("a") == F.col("run_a")) & (F.col("b") == F.col("run_b")), "left")
-    named = named.where(F.col("earliest").isNotNull() | ((F.size("windows") == 0) & (F.col("first") < F.col("last"))))
-    return named.select("a", "b", "phrase", F.coalesce("low", "first").alias("first"), "earliest")
+    whole = passages.where((F.size("windows") == 0) & (F.col("first") < F.col("last"))).select("run", "phrase", "first")
+    partly = passages.where(F.size("windows") > 0).select("passage", "run", "phrase").join(inside, "passage")
+    return whole.unionByName(partly.select("run", "phrase", F.col("low").alias("first"), "earliest"), allowMissingColumns=True)
 
 
 class PhraseFinder:
@@ -265,12 +261,14 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text: st
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    runs = window_runs(texts).checkpoint()
+    stored = scratch_path(docs.sparkSession, "phrase-runs")
+    window_runs(texts).write.parquet(stored)
+    runs = docs.sparkSession.read.parquet(stored)
     shards = runs.count() // SHARD_RUNS + 1
     shard_of = lambda doc: F.pmod(F.xxhash64(doc), F.lit(shards)).alias("shard")
     passages = recurring_passages(texts, runs)
-    held = runs.groupBy(shard_of("doc"), "a", "b").agg(F.max("doc").alias("latest"))
-    dealt = held.join(passages, ["a", "b"]).where("first < latest")
+    held = runs.groupBy(shard_of("doc"), "run").agg(F.max("doc").alias("latest"))
+    dealt = held.join(passages, "run").where("first < latest")
     rows = dealt.select("shard", F.lit(False).alias("is_text"), F.lit(None).cast("long").alias("id"), F.col("phrase").alias("text"), "first", "earliest")
     whole = texts.select(shard_of("id"), F.lit(True).alias("is_text"), "id", "text")
     together = rows.unionByName(whole, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", "is_text")
