@@ -131,6 +131,13 @@ _PASSAGE_SCHEMA = pa.schema(
 )
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once; smaller than a checkpoint, which isn't compressed."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def window_runs(texts: DataFrame) -> DataFrame:
     """The runs of windows of ``id`` and ``text``."""
     return texts.where("id is not null").mapInArrow(_runs, _RUN)
@@ -154,7 +161,7 @@ def recurring_passages(texts: DataFrame, runs: DataFrame) -> DataFrame:
     # While their ids are few enough to broadcast, only the documents asked for are shuffled.
     ids = broadcast_if_small(asked.select("id"))
     cut = texts.join(ids, "id", "left_semi").join(asked, "id").select("id", "text", "wanted").mapInArrow(_passages, _PASSAGE)
-    passages = cut.withColumn("passage", F.monotonically_increasing_id()).checkpoint()
+    passages = _stored(cut.withColumn("passage", F.monotonically_increasing_id()), "phrases")
 
     windows = passages.where(F.size("windows") > 0).select("passage", "first", "last", F.posexplode("windows").alias("at", "window"))
     windows = windows.select("passage", "first", "last", "at", "window.*")
@@ -261,9 +268,7 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text: st
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    stored = scratch_path(docs.sparkSession, "phrase-runs")
-    window_runs(texts).write.parquet(stored)
-    runs = docs.sparkSession.read.parquet(stored)
+    runs = _stored(window_runs(texts), "phrase-runs")
     shards = runs.count() // SHARD_RUNS + 1
     shard_of = lambda doc: F.pmod(F.xxhash64(doc), F.lit(shards)).alias("shard")
     passages = recurring_passages(texts, runs)
