@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.llm.repeated_spans import anchors
-from loadwarden.llm.tables import read_table
+from loadwarden.llm.tables import read_table, shuffles_released
 from loadwarden.llm.text import NOT_SPACE, U64, Block, mix, ngram_hash, owners, sequence_hash, text_blocks
 from loadwarden.operators.joins import broadcast_if_small
 from loadwarden.session import checkpoint_root, scratch_path
@@ -268,10 +268,11 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text: st
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    runs = _stored(window_runs(texts), "phrase-runs")
-    shards = runs.count() // SHARD_RUNS + 1
+    with shuffles_released(docs.sparkSession):
+        runs = _stored(window_runs(texts), "phrase-runs")
+        shards = runs.count() // SHARD_RUNS + 1
+        passages = recurring_passages(texts, runs)
     shard_of = lambda doc: F.pmod(F.xxhash64(doc), F.lit(shards)).alias("shard")
-    passages = recurring_passages(texts, runs)
     held = runs.groupBy(shard_of("doc"), "run").agg(F.max("doc").alias("latest"))
     dealt = held.join(passages, "run").where("first < latest")
     rows = dealt.select("shard", F.lit(False).alias("is_text"), F.lit(None).cast("long").alias("id"), F.col("phrase").alias("text"), "first", "earliest")
