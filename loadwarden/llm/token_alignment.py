@@ -7,8 +7,8 @@ A byte range of a text yields a fragment: the tokens that end in the range, an o
 the first cut, closed groups, and an open suffix after the last cut.  Fragments next to each
 other compose by joining the suffix of one to the prefix of the other.  This is associative, so
 the ranges of a very long document are aligned by different tasks and composed as a tree.
-Neither tokenizer joins a space to the visible character before it, so words with the
-spaces before them are encoded apart, and each only once in a task.
+Neither tokenizer joins a space to the visible character before it, so a range is encoded
+with the whole words at its borders and without the rest of the text.
 
 Null and empty texts, and texts whose tokens don't give back their bytes, have no tokens.
 Rows may repeat; each counts as a document.
@@ -33,12 +33,12 @@ from loadwarden.session import checkpoint_root, scratch_path
 
 RANGE_BYTES = 1 << 16  # longer texts are aligned in ranges of this size
 FAN_IN = 8  # fragments composed at once
-KNOWN_WORDS = 500_000  # words whose tokens a task remembers
 BROADCAST_PAIRS = 6_000_000  # pair counts handed to every task; with more, links are joined to them
 
 _WORD = re.compile(r"(?<=\S)(?= )")
 _FRAGMENT = "a array<int>, b array<int>, part_a array<int>, part_b array<int>, valid boolean"
 _PARTS = ("a", "b", "part_a", "part_b")
+_BATCH = 500  # documents whose tokens or links are held at once
 
 
 def _byte_letters() -> dict[str, int]:
@@ -61,47 +61,32 @@ class Tokenizers:
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in ((i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size()))
         ]
-        self.forget()
+        self.lengths_a = np.zeros(max(self.bytes_a) + 1, dtype=np.int64)
+        self.lengths_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.lengths_b = np.array(list(map(len, self.bytes_b)), dtype=np.int64)
 
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.words: list[tuple] = []
-        self._tables: tuple | None = None
-
-    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """The tokens of words that begin with a space."""
-        first = self.first.encode_batch(words, add_special_tokens=False)
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """The tokens of texts that begin with a space."""
+        first = self.first.encode_batch_fast(texts, add_special_tokens=False)
         # The model itself puts a space before a text, but not before an empty one.
-        second = self.second.encode([w[1:] for w in words], num_threads=1)
+        second = self.second.encode([t[1:] for t in texts], num_threads=1)
         return zip((e.ids for e in first), (ids or [self.second.piece_to_id("▁")] for ids in second))
 
-    def look_up(self, words: list[str]) -> np.ndarray:
-        """The number of each word in :meth:`tables`."""
-        new = list({w for w in words if w not in self.known})
-        for word, (a, b) in zip(new, self.encode(new) if new else ()):
-            self.known[word] = len(self.words)
-            self.words.append((a, b, *self.fragment(word.encode(), a, b)))
-            self._tables = None
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
-
-    def fragment(self, text: bytes, a: list[int], b: list[int], low: int = 0, high: int | None = None):
-        """``part_a``, ``part_b`` (tokens before, between and after the cuts in the range) and whether the bytes agree."""
-        bytes_a, bytes_b = [self.bytes_a[t] for t in a], [self.bytes_b[t] for t in b]
-        ends_a, ends_b = np.cumsum([len(t) for t in bytes_a]), np.cumsum([len(t) for t in bytes_b])
-        high = len(text) if high is None else high
-        ends_a, ends_b = (ends[(ends > low) & (ends <= high)] for ends in (ends_a, ends_b))
-        cuts = np.intersect1d(ends_a, ends_b)
-        parts = [np.diff(np.concatenate(([0], np.searchsorted(ends, cuts, side="right"), [len(ends)]))) for ends in (ends_a, ends_b)]
-        return *parts, b"".join(bytes_a) == text and b"".join(bytes_b) == text
-
-    def tables(self) -> tuple:
-        """Tokens and parts of all known words side by side: values and offsets of each, then validity."""
-        if self._tables is None:
-            # A word ends with a cut, so its last part is empty and the next word's first part is closed.
-            columns = [[w[0] for w in self.words], [w[1] for w in self.words], [w[2][:-1] for w in self.words], [w[3][:-1] for w in self.words]]
-            flat = [(np.concatenate([np.asarray(v, dtype=np.int32) for v in c]), np.cumsum([0, *map(len, c)])) for c in columns]
-            self._tables = *flat, np.array([w[4] for w in self.words])
-        return self._tables
+    def fragment(self, text: str, low: int, high: int | None, a: list[int], b: list[int]) -> tuple:
+        """The fragment of bytes ``low`` to ``high`` (the end if null) of an encoded text.
+
+        ``part_a`` and ``part_b`` count the tokens before, between and after the cuts.
+        """
+        valid = b"".join([self.bytes_a[t] for t in a]) == text.encode() == b"".join([self.bytes_b[t] for t in b])
+        tokens, ends = [], []
+        for ids, lengths in ((np.array(a, dtype=np.int32), self.lengths_a), (np.array(b, dtype=np.int32), self.lengths_b)):
+            end = np.cumsum(lengths[ids])
+            inside = slice(*np.searchsorted(end, [low, end[-1] if high is None else high], side="right")) if len(end) else slice(0)
+            tokens.append(ids[inside])
+            ends.append(end[inside])
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        parts = [np.diff(np.concatenate(([0], np.searchsorted(end, cuts, side="right"), [len(end)]))) for end in ends]
+        return *tokens, *parts, valid
 
 
 @lru_cache(maxsize=2)
@@ -123,45 +108,6 @@ def compose(fragments: list[tuple]) -> tuple:
     return a, b, *parts, all(f[4] for f in fragments)
 
 
-def _ragged(values: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The runs of ``values`` numbered ``wanted``, side by side."""
-    size = offsets[wanted + 1] - offsets[wanted]
-    before = np.cumsum(size) - size
-    return values[np.repeat(offsets[wanted] - before, size) + np.arange(size.sum())]
-
-
-def align_range(known: Tokenizers, text: str, low: int, high: int) -> tuple:
-    """The fragment of bytes ``low`` to ``high`` of ``text``, which begins with a space and holds its border words whole."""
-    words = _WORD.split(text)
-    edges = [np.zeros(0, np.int32)] * 2
-    size = [len(w.encode()) for w in (words[0], words[-1])]
-    total = len(text.encode())
-    head = 1 if low > 0 else 0
-    tail = 1 if high < total and len(words) > head else 0
-    fragments = []
-    if head:
-        fragments.append(_border(known, words[0], low, min(high, size[0])))
-    inner = known.look_up(words[head : len(words) - tail])
-    if len(inner):
-        *columns, valid = known.tables()
-        a, b, part_a, part_b = (_ragged(*column, inner) for column in columns)
-        fragments.append((a, b, np.append(part_a, 0), np.append(part_b, 0), bool(valid[inner].all())))
-    if tail:
-        fragments.append(_border(known, words[-1], 0, high - (total - size[1])))
-    return compose(fragments) if fragments else (*edges, np.zeros(1, int), np.zeros(1, int), True)
-
-
-def _border(known: Tokenizers, word: str, low: int, high: int) -> tuple:
-    """The fragment of a part of a word."""
-    (a, b), raw = next(known.encode([word])), word.encode()
-    part_a, part_b, valid = known.fragment(raw, a, b, low, high)
-    inside = [
-        np.array(ids, dtype=np.int32)[(ends > low) & (ends <= high)]
-        for ids, ends in ((a, np.cumsum([len(known.bytes_a[t]) for t in a])), (b, np.cumsum([len(known.bytes_b[t]) for t in b])))
-    ]
-    return *inside, part_a, part_b, valid
-
-
 def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
     """Cuts `` text`` into ranges of about ``size`` bytes, each with its words and its place in them.
 
@@ -194,13 +140,9 @@ def _align(files: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _loaded(*files)
         for whole in batches:
-            for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
-                if len(known.known) > KNOWN_WORDS:
-                    known.forget()
-                rows = zip(*(batch.column(k).to_pylist() for k in range(batch.num_columns - 3, batch.num_columns)))
-                texts = [(t, low, len(t.encode()) if high is None else high) for t, low, high in rows]
-                known.look_up([w for t, _, _ in texts for w in _WORD.split(t)])
-                found = _rows([align_range(known, *row) for row in texts])
+            for batch in (whole.slice(at, _BATCH) for at in range(0, whole.num_rows, _BATCH)):
+                texts, *ranges = (batch.column(k).to_pylist() for k in range(batch.num_columns - 3, batch.num_columns))
+                found = _rows([known.fragment(*row, *tokens) for *row, tokens in zip(texts, *ranges, known.encode(texts))])
                 kept = batch.columns[:-3]
                 yield pa.RecordBatch.from_arrays([*kept, *found], names=[*batch.schema.names[: len(kept)], *_PARTS, "valid"])
 
@@ -297,9 +239,6 @@ class Links:
         return ["".join(tokens[i:j])[:-1] for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-_BATCH = 500  # documents whose links are held at once
-
-
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (whole.slice(at, _BATCH) for whole in batches for at in range(0, whole.num_rows, _BATCH))
 
