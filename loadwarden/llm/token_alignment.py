@@ -38,7 +38,7 @@ BROADCAST_PAIRS = 6_000_000  # pair counts handed to every task; with more, link
 _WORD = re.compile(r"(?<=\S)(?= )")
 _FRAGMENT = "a array<int>, b array<int>, part_a array<int>, part_b array<int>, valid boolean"
 _PARTS = ("a", "b", "part_a", "part_b")
-_BATCH = 500  # documents whose tokens or links are held at once
+_BATCH = 100  # documents whose tokens or links are held at once
 
 
 def _byte_letters() -> dict[str, int]:
@@ -138,6 +138,8 @@ def _align(files: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     """Fragments of the last three columns, a text and its range; columns before them are kept."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core already, and each thread keeps memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         known = _loaded(*files)
         for whole in batches:
             for batch in (whole.slice(at, _BATCH) for at in range(0, whole.num_rows, _BATCH)):
@@ -244,21 +246,14 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in _batches(batches):
-        _, new, _ = Links(batch.columns).distinct()
-        both, place = np.unique(np.concatenate((pairs, new)), return_inverse=True)
-        counts = np.bincount(place, np.concatenate((counts, np.ones(len(new)))), len(both)).astype(np.int64)
-        pairs = both
-        if len(pairs) > 1_000_000:
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "documents"])
-            pairs, counts = pairs[:0], counts[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "documents"])
+        pairs, counts = np.unique(Links(batch.columns).distinct()[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "documents"])
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """In how many documents each ``pair`` (A's id times 2**32 plus B's) is linked, and whether it is the ``best`` of its A token."""
-    counted = aligned.select(*_PARTS).mapInArrow(_count_pairs, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents"))
+    counted = aligned.select(*_PARTS).mapInArrow(_count_pairs, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents")).checkpoint()
     highest = counted.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("documents").alias("most"))
     return counted.join(highest, F.shiftright("pair", 32) == F.col("a")).select("pair", "documents", (F.col("documents") == F.col("most")).alias("best"))
 
