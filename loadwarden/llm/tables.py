@@ -15,19 +15,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession, **changed: str) -> Iterator[None]:
+    """Inside, the session has other ``_SETTINGS``; a job must start and end there to follow them."""
+    before = {_SETTINGS[k]: spark.conf.get(_SETTINGS[k], None) for k in changed}
+    for key, value in changed.items():
+        spark.conf.set(_SETTINGS[key], value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+_SETTINGS = {
+    "release_shuffles": "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "rows_per_batch": "spark.sql.execution.arrow.maxRecordsPerBatch",
+}
+
+
+def shuffles_released(spark: SparkSession):
     """Inside, shuffle files are deleted as soon as the job that wrote them has ended.
 
     Otherwise they stay until the driver happens to collect garbage, so the steps of
     an operator that stores its interim tables would pile up on the executors' disks.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+    return settings(spark, release_shuffles="true")
 
 
 def with_fields(docs: DataFrame, result: Column, fields: list[str]) -> DataFrame:

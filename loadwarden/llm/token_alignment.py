@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadwarden.llm.tables import read_table, shuffles_released
+from loadwarden.llm.tables import read_table, settings
 from loadwarden.session import checkpoint_root, scratch_path
 
 RANGE_BYTES = 1 << 16  # longer texts are aligned in ranges of this size
@@ -311,9 +311,11 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None
     """How the tokens of both vocabularies in ``tokenizers`` (``TOKENIZER_DIR`` by default) correspond in every document."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, tables_dir, "documents")
-    with shuffles_released(spark):
-        path = scratch_path(spark, "token-alignment")
-        align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")).write.parquet(path)
-        scored = score_links(spark.read.parquet(path))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    aligned, scored = (scratch_path(spark, purpose) for purpose in ("token-alignment", "token-links"))
+    # Rows with all tokens of a document are large, so few of them go to a task's Python process at once.
+    with settings(spark, release_shuffles="true", rows_per_batch="500"):
+        align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")).write.parquet(aligned)
+        digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+        links = score_links(spark.read.parquet(aligned)).withColumn("groups_sha256", digest)
+        links.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256").write.parquet(scored)
+    return spark.read.parquet(scored)
