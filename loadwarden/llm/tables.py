@@ -30,6 +30,7 @@ def settings(spark: SparkSession, **changed: str) -> Iterator[None]:
 _SETTINGS = {
     "release_shuffles": "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
     "rows_per_batch": "spark.sql.execution.arrow.maxRecordsPerBatch",
+    "rows_per_read": "spark.sql.parquet.columnarReaderBatchSize",
 }
 
 

@@ -312,8 +312,8 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, tables_dir, "documents")
     aligned, scored = (scratch_path(spark, purpose) for purpose in ("token-alignment", "token-links"))
-    # Rows with all tokens of a document are large, so few of them go to a task's Python process at once.
-    with settings(spark, release_shuffles="true", rows_per_batch="500"):
+    # Rows with all tokens of a document are large, so few of them are read, or go to a task's Python process, at once.
+    with settings(spark, release_shuffles="true", rows_per_batch="250", rows_per_read="250"):
         align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")).write.parquet(aligned)
         digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
         links = score_links(spark.read.parquet(aligned)).withColumn("groups_sha256", digest)
