@@ -76,12 +76,13 @@ def featurize_and_score(
     snapshot_table: str,
     keys: tuple = ("load_dt", "id"),
     overwrite: bool = False,
+    carry: tuple = (),
 ) -> DataFrame:
     """Bronze -> keyed feature table -> predictions -> dated snapshot exposed as a table.
 
-    Returns the snapshot as read back from its table.
+    ``carry`` names further columns to keep beside the keys.  Returns the snapshot as read back from its table.
     """
-    features = select_features(bronze, keys, FEATURE_COLUMNS)
+    features = select_features(bronze, (*keys, *carry), FEATURE_COLUMNS)
     create_feature_table(
         spark, feature_table, features.schema, list(keys), "Lab measurements and quality score per loaded bronze row"
     )
