@@ -16,6 +16,7 @@ Rows may repeat; each counts as a document.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -24,9 +25,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from loadwarden.llm.tables import read_table, settings
 from loadwarden.session import checkpoint_root, scratch_path
@@ -35,6 +36,8 @@ RANGE_BYTES = 1 << 16  # longer texts are aligned in ranges of this size
 FAN_IN = 8  # fragments composed at once
 BROADCAST_PAIRS = 6_000_000  # pair counts handed to every task; with more, links are joined to them
 
+# What a byte-level vocabulary splits a text into before it merges bytes.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD = re.compile(r"(?<=\S)(?= )")
 _FRAGMENT = "a array<int>, b array<int>, part_a array<int>, part_b array<int>, valid boolean"
 _PARTS = ("a", "b", "part_a", "part_b")
@@ -52,11 +55,15 @@ class Tokenizers:
     """A byte-level BPE tokenizer (A) and a sentence piece model (B), from the contents of their files."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        described = json.loads(byte_level)
+        special = {t["content"] for t in described["added_tokens"]}
         letters = _byte_letters()
-        self.bytes_a = {i: bytes(letters.get(c, 0x3F) for c in token) for token, i in self.first.get_vocab().items()}
+        vocabulary = described["model"]["vocab"]
+        # Ids follow the order in which tokens are merged, so they serve as ranks.
+        self.bytes_a = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items() if token not in special}
+        ranks = {said: i for i, said in self.bytes_a.items()}
+        self.first = tiktoken.Encoding("byte-level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in ((i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size()))
@@ -67,10 +74,10 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The tokens of texts that begin with a space."""
-        first = self.first.encode_batch_fast(texts, add_special_tokens=False)
+        first = map(self.first.encode_ordinary, texts)
         # The model itself puts a space before a text, but not before an empty one.
         second = self.second.encode([t[1:] for t in texts], num_threads=1)
-        return zip((e.ids for e in first), (ids or [self.second.piece_to_id("▁")] for ids in second))
+        return zip(first, (ids or [self.second.piece_to_id("▁")] for ids in second))
 
     def fragment(self, text: str, low: int, high: int | None, a: list[int], b: list[int]) -> tuple:
         """The fragment of bytes ``low`` to ``high`` (the end if null) of an encoded text.
@@ -138,8 +145,6 @@ def _align(files: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     """Fragments of the last three columns, a text and its range; columns before them are kept."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs a task on every core already, and each thread keeps memory of its own.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         known = _loaded(*files)
         for whole in batches:
             for batch in (whole.slice(at, _BATCH) for at in range(0, whole.num_rows, _BATCH)):

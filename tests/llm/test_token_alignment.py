@@ -5,12 +5,15 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from loadwarden.llm import token_alignment
 from loadwarden.llm.token_alignment import Tokenizers, align_tokens, score_links
 from tests.llm.rows import documents, odd_texts, prose
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+WHOLE = Tokenizer.from_file(FILES[0])
+WHOLE.encode_special_tokens = True
 ODD = ["<|endoftext|> <s> </s> <unk>", "  two  spaces \n\n and  lines\t\ttabs  ", "naïve 東京 に 行く 🙂🙂 ok", "a▁b", " x 　 y  z", "don't we'll 123456 ...", "\x00 \x1c a", " ", "\n", "ﬁne ½ Å"]
 
 
@@ -24,7 +27,7 @@ def _groups(known, text):
     """Groups of (A ids, B ids) of a whole text."""
     if not text:
         return []
-    a, b = known.first.encode(" " + text, add_special_tokens=False).ids, known.second.encode(text)
+    a, b = WHOLE.encode(" " + text, add_special_tokens=False).ids, known.second.encode(text)
     said = [[known.bytes_a[t] for t in a], [known.bytes_b[t] for t in b]]
     if any(b"".join(s) != (" " + text).encode() for s in said):
         return []
