@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwarden.llm.tables import read_table
+from loadwarden.llm.tables import free_name, read_table
 from loadwarden.operators.joins import broadcast_if_small
 from loadwarden.session import checkpoint_root
 
@@ -167,9 +167,10 @@ def plan_mix(
 def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
     """``docs`` with every row as often as :func:`plan_mix` takes it; the columns stay as they are."""
     plan = plan_mix(docs, id_column, source, text, **options).where("copies > 0")
-    plan = plan.select(F.col(id_column).alias("_id"), F.col(source).alias("_source"), F.col("copies").alias("_copies"))
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & F.col(source).cast("string").eqNullSafe(F.col("_source"))
-    taken = docs.join(broadcast_if_small(plan), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    of_id, of_source, copies, copy = (free_name(docs, name) for name in ("of_id", "of_source", "copies", "copy"))
+    plan = plan.select(F.col(id_column).alias(of_id), F.col(source).alias(of_source), F.col("copies").alias(copies))
+    same = F.col(id_column).eqNullSafe(F.col(of_id)) & F.col(source).cast("string").eqNullSafe(F.col(of_source))
+    taken = docs.join(broadcast_if_small(plan), same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
     return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -2,8 +2,10 @@
 
 Values are found by pattern and checked: card numbers by their check digit,
 network addresses by the range of their parts, dates against the calendar.
-What fails its check stays as it is.  Numbers side by side are first read as one
-card number and, if that fails, as the dates, phone and card numbers they are made of.
+What fails its check stays as it is.  Numbers side by side are read as the dates,
+phone and card numbers they are made of.  One in ten rows of digits has a right check
+digit by chance, so a card number in groups must also be grouped as cards are and start
+as issuers' numbers do; other rows of numbers stay as they are.
 A keyed Feistel network then permutes the
 value among all values of the same format, so two values never share a
 pseudonym, equal values get equal ones in every document, and card numbers,
@@ -25,14 +27,17 @@ hash at ``example.com``.  Null texts stay null, empty ones empty.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwarden.llm.tables import read_table
+from loadwarden.llm.tables import free_name, read_table
 
 ROUNDS = 8
+KEY_SETTING = "spark.loadwarden.pseudonym.secret"
 
-EMAIL = r"(?<![\p{L}\p{M}\p{N}_.%+-])[\p{L}\p{M}\p{N}_.%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}_.%+-])[\p{L}\p{M}\p{N}_.%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)++"
 SECRET = r"(?<![\w])[0-9a-fA-F]{32,128}(?![\w])"
 DATE = r"(?<![\w.])(?:[12]\d{3}([-/])[01]\d\1[0-3]\d|[0-3]\d\.[01]\d\.[12]\d{3})(?![\w])"
 SLASHED = r"(?<![\w/.])[0-3]?\d/[0-3]?\d/[12]\d{3}(?![\w/])"
@@ -52,7 +57,9 @@ PHONE = r"(?<![\w])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w
 # What numbers side by side are made of: dates, phone numbers, and the groups between them.
 DASHED = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\d)|[12]\d{3}-[01]\d-[0-3]\d(?!\d)|\d{3}[ -]\d{3}[ -]\d{4}(?!\d)"
 PART = rf"(?<!\d)(?:{DASHED}|\d++(?:[ -](?!{DASHED})\d++)*+)"
-USUAL_CARD = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5})[ -]?$"
+ISSUER = r"4|5[0-8]|6|3[0-689]|2(?:2[2-9]|[3-6]|7[0-2])"
+USUAL_CARD = rf"^(?:\d{{13,19}}|(?={ISSUER})(?:\d{{4}}([ -])\d{{4}}\1\d{{4}}\1\d{{1,4}}(?:\1\d{{3}})?|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{8}}[ -]\d{{8}}))[ -]?$"
+CARD_GROUPS = 5  # at most
 # A phone number ends where a date, another phone number or a card number starts.
 NEXT = rf"{DASHED}|\d\d?/\d|\d{{3}}\.\d{{3}}\.\d{{4}}|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d|\d{{13}}"
 ABROAD = rf"(?<![\w])(?:\+1[ .-]?(?=\d)|\+[2-9])(?:(?:[ .-](?!{NEXT}))?\(?\d\)?){{7,14}}(?![\w])"
@@ -132,32 +139,29 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return _with(_only_digits(value), lambda digits: F.when(F.length(digits).between(13, 19), _luhn_sum(digits) % 10 == 0).otherwise(False))
+    return F.when(value.rlike(USUAL_CARD), _with(_only_digits(value), lambda digits: _luhn_sum(digits) % 10 == 0)).otherwise(False)
 
 
 def _card_pieces(value: Column) -> Column:
-    """Groups of digits cut into card numbers and single groups; cards in their usual layout go first."""
+    """Groups of digits as card numbers, the first and longest first, and what stands between them."""
 
     def cut(groups: Column) -> Column:
         n = F.size(groups)
         joined = lambda i, end: F.array_join(F.slice(groups, i + 1, end - i), "")
-        # The end of the longest card that starts at group i and ends at ``last`` or before; null if there is none.
-        longest = lambda i, last, fits: F.filter(F.sequence(F.least(last, i + 19), i + 1, F.lit(-1)), lambda end: _with(joined(i, end), fits))
-        first = lambda ends: F.get(ends, F.lit(0))
-        usual = F.transform(F.sequence(F.lit(0), n - 1), lambda i: first(longest(i, n, lambda v: v.rlike(USUAL_CARD) & _is_card(v))))
+        ends = lambda i: F.filter(F.sequence(F.least(n, i + CARD_GROUPS), i + 1, F.lit(-1)), lambda end: _is_card(joined(i, end)))
+        card = lambda i, end: F.struct(i.cast("int").alias("start"), end.cast("int").alias("end"))
+        possible = F.filter(F.transform(F.sequence(F.lit(0), n - 1), lambda i: card(i, F.get(ends(i), F.lit(0)))), lambda c: c["end"].isNotNull())
 
-        def scan(ends: Column) -> Column:
-            def step(state: Column, i: Column) -> Column:
-                ahead = F.filter(F.sequence(i, F.least(i + 19, n - 1)), lambda k: F.get(ends, k).isNotNull())
-                other = first(longest(i, F.coalesce(first(ahead), n), _is_card))
-                end = F.coalesce(F.get(ends, i), F.when(first(ahead).isNull() | (first(ahead) > i), other), i + 1)
-                taken = _with(end, lambda e: F.struct(F.array_append(state["pieces"], joined(i, e)).alias("pieces"), e.alias("next")))
-                return F.when(i < state["next"], state).otherwise(taken)
+        def take(taken: Column, c: Column) -> Column:
+            last = F.coalesce(F.get(taken, F.size(taken) - 1)["end"], F.lit(0))
+            return F.when(c["start"] < last, taken).otherwise(F.array_append(taken, c))
 
-            start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("next"))
-            return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda state: state["pieces"])
+        def pieces(taken: Column) -> Column:
+            before = lambda k: F.coalesce(F.get(taken, k - 1)["end"], F.lit(0))
+            both = lambda c, k: F.array(joined(before(k), c["start"]), joined(c["start"], c["end"]))
+            return F.flatten(F.transform(F.concat(taken, F.array(card(n, n))), both))
 
-        return _with(usual, scan)
+        return _with(F.aggregate(possible, F.array().cast("array<struct<start: int, end: int>>"), take), pieces)
 
     return _with(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), cut)
 
@@ -265,7 +269,7 @@ def _secret(value: Column, key: str) -> Column:
 
 
 def _email(value: Column, key: str) -> Column:
-    return F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(value)), 256), 1, 12), F.lit("@example.com"))
+    return F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(value)), 256), 1, 32), F.lit("@example.com"))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -292,17 +296,29 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Use one secret ``key`` for all tables whose values must stay linked.
     """
     columns = [c for c in docs.columns if c.lower() != "n_replaced"]
-    found = docs.select(*[F.col(f"`{c}`") for c in columns], F.transform(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)), _pieces).alias("_found"))
-    renamed = found.withColumn("_new", F.transform("_found", lambda pieces: F.transform(pieces, lambda v: pseudonym(v, key))))
+    old_values, new_values = free_name(docs, "old_values"), free_name(docs, "new_values")
+    found = docs.select(*[F.col(f"`{c}`") for c in columns], F.transform(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)), _pieces).alias(old_values))
+    renamed = found.withColumn(new_values, F.transform(old_values, lambda pieces: F.transform(pieces, lambda v: pseudonym(v, key))))
     between = F.split(F.col(text), ANY, -1)
-    rebuilt = F.array_join(F.zip_with(between, "_new", lambda kept, new: F.concat(kept, F.coalesce(F.array_join(new, ""), F.lit("")))), "")
-    replaced = F.size(F.filter(F.zip_with(F.flatten("_found"), F.flatten("_new"), lambda old, new: old != new), lambda changed: changed))
+    rebuilt = F.array_join(F.zip_with(between, new_values, lambda kept, new: F.concat(kept, F.coalesce(F.array_join(new, ""), F.lit("")))), "")
+    replaced = F.size(F.filter(F.zip_with(F.flatten(old_values), F.flatten(new_values), lambda old, new: old != new), lambda changed: changed))
     return renamed.select(
-        *[F.when(F.size("_found") > 0, rebuilt).otherwise(F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in columns],
-        F.when(F.size("_found") > 0, replaced).otherwise(0).alias("n_replaced"),
+        *[F.when(F.size(old_values) > 0, rebuilt).otherwise(F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in columns],
+        F.when(F.size(old_values) > 0, replaced).otherwise(0).alias("n_replaced"),
     )
 
 
+def release_key(spark: SparkSession) -> str:
+    """The secret key in the session's ``KEY_SETTING``.
+
+    Whoever knows it can undo the pseudonyms.  A session without one gets a
+    random key of its own, which links equal values within that session alone.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with their personal data under pseudonyms of a release key."""
-    return pseudonymize(read_table(spark, tables_dir, "documents"), key="corpus-release")
+    """All documents with their personal data under pseudonyms of the session's key."""
+    return pseudonymize(read_table(spark, tables_dir, "documents"), release_key(spark))

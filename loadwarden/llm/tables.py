@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 @contextmanager
 def settings(spark: SparkSession, **changed: str) -> Iterator[None]:
     """Inside, the session has other ``_SETTINGS``; a job must start and end there to follow them."""

@@ -1,5 +1,6 @@
 """Quality, language, licence and privacy operators on small rows."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.llm.language import fit_language_model, identify_languages, train_language_model
 from loadwarden.llm.licenses import scan_licenses
-from loadwarden.llm.pseudonyms import feistel, pseudonymize
+from loadwarden.llm.pseudonyms import KEY_SETTING, feistel, pseudonymize, release_key
 from loadwarden.llm.quality_classifier import score_documents, train_quality_model
 from loadwarden.llm.quality_rules import judge_documents, target_log_ratio
 from tests.llm.rows import documents, odd_texts, prose
@@ -134,6 +135,35 @@ def test_numbers_side_by_side_are_all_replaced(spark):
         assert re.fullmatch(re.sub(r"\\\[.*?\\\]", r"[\\d .-]+", re.escape(t)), rows[i]["text"]), (t, rows[i]["text"])
 
 
+def test_rows_of_plain_numbers_stay(spark):
+    # Made-up numbers.
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(1000)) for _ in range(12)) for _ in range(1000)]
+    texts.append(" ".join(str(rng.randrange(100)) for _ in range(20_000)))
+    rows = {r["doc_id"]: r for r in pseudonymize(documents(spark, texts), "key").collect()}
+    assert sum(rows[i]["text"] != t for i, t in enumerate(texts)) <= 1
+
+
+def test_address_of_many_parts_and_clashing_columns(spark):
+    # Made-up personal data.
+    docs = documents(spark, ["a@" + "b." * 20_000 + "org", "x a@b.org"]).withColumns({"old_values": F.lit(1), "_new": F.lit(2)})
+    rows = {r["doc_id"]: r for r in pseudonymize(docs, "key").collect()}
+    assert re.fullmatch(r"u[0-9a-f]{32}@example\.com", rows[0]["text"]) and rows[1]["text"].startswith("x u")
+    assert (rows[0]["old_values"], rows[0]["_new"]) == (1, 2)
+
+
+def test_key_comes_from_the_session(spark):
+    given = spark.conf.get(KEY_SETTING, None)
+    try:
+        spark.conf.unset(KEY_SETTING)
+        own = release_key(spark)
+        assert len(own) == 64 and release_key(spark) == own
+        spark.conf.set(KEY_SETTING, "mine")
+        assert release_key(spark) == "mine"
+    finally:
+        spark.conf.unset(KEY_SETTING) if given is None else spark.conf.set(KEY_SETTING, given)
+
+
 def test_common_numbers_dates_and_addresses_are_replaced(spark):
     # Made-up personal data; the second list fails the checks and stays.
     values = [
