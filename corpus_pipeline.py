@@ -15,12 +15,11 @@ from loadwarden.llm.language import UNDETERMINED, identify_languages, train_lang
 from loadwarden.llm.mixing import mix_documents
 from loadwarden.llm.near_duplicates import drop_near_duplicates
 from loadwarden.llm.packing import pack_documents
-from loadwarden.llm.pseudonyms import pseudonymize
+from loadwarden.llm.pseudonyms import pseudonymize, release_key
 from loadwarden.llm.tables import read_table
 from loadwarden.session import scratch_path
 
 LEAST_SHARE = 0.3  # of a text's words in its main language
-PSEUDONYM_KEY = "corpus-release"
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data; ``n_chars`` follows the new text."""
-    hidden = pseudonymize(docs, PSEUDONYM_KEY)
+    hidden = pseudonymize(docs, release_key(spark))
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return hidden.select(docs.columns)
