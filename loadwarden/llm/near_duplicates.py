@@ -18,7 +18,9 @@ That settles most groups.  Where texts of one group are still in different
 classes, texts of different classes are compared if they share one of their
 rarest shingles.  Of texts as similar as asked for, at least one of so many rare
 shingles is shared, so no link is lost, while texts that have only a form or
-boilerplate in common do not meet.
+boilerplate in common do not meet.  For ``ROUNDS`` rounds each text is compared with one
+text per shingle alone, which joins the bulk of a large class; then all those
+that are still in different classes are.
 
 Texts of fewer than five words have one shingle of all their words.  Null texts
 and texts without a word are in a class of their own.
@@ -26,12 +28,13 @@ and texts without a word are in a class of their own.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.llm.tables import read_table
@@ -188,19 +191,57 @@ def _rare(levels: np.ndarray, similarity: float) -> Callable[[Iterator[pa.Record
     return rare
 
 
-def pairs_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``a`` < ``b`` of different ``root`` that can have the similarity, from ``node``, ``root``, ``text``."""
+def rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of every ``text``, so many that similar texts share one: ``node``, ``size``, ``place``, ``shingle``.
+
+    Shingles that stand in texts of one ``root`` only are left out.
+    """
     kinds = texts.schema["node"].dataType.simpleString()
     levels = shingle_levels(texts.select("text"))
     rare = texts.select("node", "root", "text").mapInArrow(_rare(levels, similarity), f"node {kinds}, root {kinds}, size int, place int, shingle long").checkpoint()
-    mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    met = rare.join(mixed, "shingle").checkpoint()
-    a, b = met.alias("a"), met.alias("b")
-    # Before the first shared shingle in order of rarity neither text has another of the shared ones.
-    shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    enough = shared * (1 + similarity) >= (F.col("a.size") + F.col("b.size")) * similarity - 1e-6
-    both = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-    return a.join(b, both & enough).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    return rare.join(_between_classes(rare), "shingle").drop("root").checkpoint()
+
+
+def _between_classes(rare: DataFrame) -> DataFrame:
+    return rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+
+
+def _can_be_similar(a: str, b: str, similarity: float) -> Column:
+    """Whether two texts of different classes can have the similarity, if this is the rarest shingle they share.
+
+    Then neither has another of the shared ones before it in order of rarity.
+    """
+    size = lambda side: F.col(f"{side}.size")
+    shared = F.least(size(a) - F.col(f"{a}.place"), size(b) - F.col(f"{b}.place"))
+    return (shared * (1 + similarity) >= (size(a) + size(b)) * similarity - 1e-6) & (F.col(f"{a}.root") != F.col(f"{b}.root"))
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    a, b = F.col(f"{a}.node"), F.col(f"{b}.node")
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def pairs_with_heads(rare: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Each text next to one head for every shingle and size of text; every ``turn`` has other heads.
+
+    Heads come first in one order of all texts, so texts with many shingles in common meet the same few heads.
+    """
+    row = F.struct("node", "root", "size", "place")
+    # Texts whose sizes differ by more than the similarity have no link; the steps shift with each turn.
+    step = F.floor(F.log("size") / -math.log(similarity) + turn / ROUNDS)
+    sized = rare.select("shingle", step.alias("step"), row.alias("own"))
+    # A shingle that is rarer than this within a text can link it to one of its own size.
+    early = F.col("own.place") <= F.col("own.size") * (1 - 2 * similarity / (1 + similarity))
+    order = F.struct(F.xxhash64(F.lit(turn), "own.node"), "own.node")
+    heads = sized.where(early).groupBy("shingle", "step").agg(F.min_by("own", order).alias("head"))
+    return sized.join(heads, ["shingle", "step"]).where(_can_be_similar("own", "head", similarity)).select(*_pair("own", "head")).distinct()
+
+
+def all_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a`` < ``b`` of texts of different ``root`` that can have the similarity."""
+    a, b = rare.alias("left"), rare.alias("right")
+    both = (F.col("left.shingle") == F.col("right.shingle")) & (F.col("left.node") < F.col("right.node"))
+    return a.join(b, both & _can_be_similar("left", "right", similarity)).select(*_pair("left", "right")).distinct()
 
 
 def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -239,6 +280,13 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def _merged(roots: DataFrame, near: DataFrame) -> DataFrame:
+    """``roots`` once the classes of each pair ``a``, ``b`` are one."""
+    linked = near.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
+    lowest = smallest_connected(linked.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "lowest")
+    return roots.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).checkpoint()
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, keys: int = KEYS, rounds: int = ROUNDS
 ) -> DataFrame:
@@ -288,12 +336,16 @@ def near_duplicate_classes(
     mixed = settled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     unsettled = settled.join(mixed, "key").select("node", "root").distinct().checkpoint()
     if unsettled.limit(1).count():
-        wanted = pairs_by_rare_shingles(unsettled.join(compared, unsettled["node"] == compared["id"]), similarity)
-        root_of = settled.select("node", "root").distinct()
-        near = judge(wanted).where("near")
-        near = near.join(root_of.toDF("a", "root_a"), "a").join(root_of.toDF("b", "root_b"), "b")
-        merged = smallest_connected(near.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "lowest")
-        roots = root_of.join(merged, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        rare = rare_shingles(unsettled.join(compared, unsettled["node"] == compared["id"]), similarity)
+        roots = settled.select("node", "root").distinct()
+        # Heads join the texts of large classes first, at a cost in proportion to
+        # their number; all pairs are left only of texts still in different classes.
+        for turn in range(rounds + 1):
+            placed = rare.join(roots, "node")
+            apart = placed.join(_between_classes(placed), "shingle").checkpoint()
+            near = judge(pairs_with_heads(apart, similarity, turn) if turn < rounds else all_pairs(apart, similarity)).where("near")
+            if near.limit(1).count():
+                roots = _merged(roots, near)
     members = sketches.join(distinct.select(*same, "node"), same).join(roots, "node", "left")
     classes = members.groupBy("id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
     found = texts.select("id").join(classes, "id", "left")
