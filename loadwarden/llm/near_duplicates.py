@@ -18,8 +18,8 @@ That settles most groups.  Where texts of one group are still in different
 classes, texts of different classes are compared if they share one of their
 rarest shingles.  Of texts as similar as asked for, at least one of so many rare
 shingles is shared, so no link is lost, while texts that have only a form or
-boilerplate in common do not meet.  For ``ROUNDS`` rounds each text is compared with one
-text per shingle alone, which joins the bulk of a large class; then all those
+boilerplate in common do not meet.  First each text is compared with one or
+two texts per shingle alone, which joins the bulk of a large class; then all those
 that are still in different classes are.
 
 Texts of fewer than five words have one shingle of all their words.  Null texts
@@ -31,6 +31,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 KEYS = 8
 ROUNDS = 3
-SLOTS_BITS = 20  # shingles are counted in this many bits of their hash
+HEAD_TURNS = 2
+SLOTS_BITS = 18  # shingles are counted in this many bits of their hash
 PAIRS = 256  # pairs whose texts are compared side by side
 BAND = 0.25  # widest shift between matched shingles, as a share of the longer text
 
@@ -216,11 +218,6 @@ def _can_be_similar(a: str, b: str, similarity: float) -> Column:
     return (shared * (1 + similarity) >= (size(a) + size(b)) * similarity - 1e-6) & (F.col(f"{a}.root") != F.col(f"{b}.root"))
 
 
-def _pair(a: str, b: str) -> list[Column]:
-    a, b = F.col(f"{a}.node"), F.col(f"{b}.node")
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
 def pairs_with_heads(rare: DataFrame, similarity: float, turn: int) -> DataFrame:
     """Each text next to one head for every shingle and size of text; every ``turn`` has other heads.
 
@@ -228,20 +225,20 @@ def pairs_with_heads(rare: DataFrame, similarity: float, turn: int) -> DataFrame
     """
     row = F.struct("node", "root", "size", "place")
     # Texts whose sizes differ by more than the similarity have no link; the steps shift with each turn.
-    step = F.floor(F.log("size") / -math.log(similarity) + turn / ROUNDS)
+    step = F.floor(F.log("size") / -math.log(similarity) + turn / HEAD_TURNS)
     sized = rare.select("shingle", step.alias("step"), row.alias("own"))
     # A shingle that is rarer than this within a text can link it to one of its own size.
     early = F.col("own.place") <= F.col("own.size") * (1 - 2 * similarity / (1 + similarity))
     order = F.struct(F.xxhash64(F.lit(turn), "own.node"), "own.node")
     heads = sized.where(early).groupBy("shingle", "step").agg(F.min_by("own", order).alias("head"))
-    return sized.join(heads, ["shingle", "step"]).where(_can_be_similar("own", "head", similarity)).select(*_pair("own", "head")).distinct()
+    return sized.join(heads, ["shingle", "step"]).where(_can_be_similar("own", "head", similarity)).select(F.col("own.node").alias("a"), F.col("head.node").alias("b")).distinct()
 
 
 def all_pairs(rare: DataFrame, similarity: float) -> DataFrame:
     """All pairs ``a`` < ``b`` of texts of different ``root`` that can have the similarity."""
     a, b = rare.alias("left"), rare.alias("right")
     both = (F.col("left.shingle") == F.col("right.shingle")) & (F.col("left.node") < F.col("right.node"))
-    return a.join(b, both & _can_be_similar("left", "right", similarity)).select(*_pair("left", "right")).distinct()
+    return a.join(b, both & _can_be_similar("left", "right", similarity)).select(F.col("left.node").alias("a"), F.col("right.node").alias("b")).distinct()
 
 
 def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -265,8 +262,12 @@ def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return verify
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected to, for undirected edges ``a``, ``b``."""
+def smallest_connected(edges: DataFrame, whole: bool = True) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected to, for undirected edges ``a``, ``b``.
+
+    If not ``whole``, ``root`` is the smallest of the nearest few nodes; it is cheaper, and
+    nodes with one root are connected all the same.
+    """
     links = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     roots = links.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("root")).checkpoint()
     while True:
@@ -276,14 +277,14 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
         moved = lower.join(above, "root", "left").select("node", "old", F.least("root", "above").alias("root")).checkpoint()
         roots = moved.select("node", "root")
-        if not moved.where("root < old").limit(1).count():
+        if not whole or not moved.where("root < old").limit(1).count():
             return roots
 
 
-def _merged(roots: DataFrame, near: DataFrame) -> DataFrame:
-    """``roots`` once the classes of each pair ``a``, ``b`` are one."""
-    linked = near.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-    lowest = smallest_connected(linked.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "lowest")
+def _merged(roots: DataFrame, near: DataFrame, whole: bool) -> DataFrame:
+    """``roots`` once the classes of each pair ``a``, ``b`` are one; if not ``whole``, of most pairs."""
+    linked = near.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b").where("root_a != root_b")
+    lowest = smallest_connected(linked.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), whole).toDF("root", "lowest")
     return roots.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).checkpoint()
 
 
@@ -340,12 +341,13 @@ def near_duplicate_classes(
         roots = settled.select("node", "root").distinct()
         # Heads join the texts of large classes first, at a cost in proportion to
         # their number; all pairs are left only of texts still in different classes.
-        for turn in range(rounds + 1):
+        judged = []
+        for turn in range(HEAD_TURNS + 1):
             placed = rare.join(roots, "node")
             apart = placed.join(_between_classes(placed), "shingle").checkpoint()
-            near = judge(pairs_with_heads(apart, similarity, turn) if turn < rounds else all_pairs(apart, similarity)).where("near")
-            if near.limit(1).count():
-                roots = _merged(roots, near)
+            last = turn == HEAD_TURNS
+            judged.append(judge(all_pairs(apart, similarity) if last else pairs_with_heads(apart, similarity, turn)).where("near"))
+            roots = _merged(roots, reduce(DataFrame.unionByName, judged), whole=last)
     members = sketches.join(distinct.select(*same, "node"), same).join(roots, "node", "left")
     classes = members.groupBy("id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
     found = texts.select("id").join(classes, "id", "left")
