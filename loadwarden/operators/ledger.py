@@ -92,10 +92,10 @@ def recorded_per_load(ledger: DataFrame, target: str = BRONZE_TARGET) -> DataFra
 def classify_loads(recorded: DataFrame, actual: DataFrame) -> DataFrame:
     """Joins recorded (``load_dt, recorded_count, recorded_checksum``) and actual
     (``load_dt, actual_count, actual_sum``) per-load values and classifies each load time."""
-    both = recorded.join(actual, "load_dt", "full_outer")
+    both = recorded.withColumn("_recorded", F.lit(True)).join(actual, "load_dt", "full_outer")
     actual_checksum = F.col("actual_sum").cast("double")
     status = (
-        F.when(F.col("recorded_count").isNull() & F.col("actual_count").isNotNull(), "untracked")
+        F.when(F.col("_recorded").isNull(), "untracked")
         .when((F.col("recorded_count") > 0) & F.col("actual_count").isNull(), "missing")
         .when(F.col("recorded_count") != F.coalesce("actual_count", F.lit(0)), "count_mismatch")
         .when(~F.col("recorded_checksum").eqNullSafe(actual_checksum), "checksum_mismatch")

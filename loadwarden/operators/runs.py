@@ -60,7 +60,9 @@ def ledger_bronze_lineage(bronze: DataFrame, ledger: DataFrame, runs: DataFrame,
     )
     order = F.struct(
         rank.alias("rank"),
+        F.col("ledger_count").isNull().alias("uncounted"),
         (-F.col("ledger_count")).alias("fewest"),
+        F.col("ledger_end_dt").isNull().alias("unended"),
         (-F.unix_micros("ledger_end_dt")).alias("earliest"),
         F.col("ledger_source").isNull().alias("unnamed"),
         F.col("ledger_source").alias("source"),

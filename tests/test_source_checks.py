@@ -4,8 +4,8 @@ import datetime as dt
 
 import pytest
 
-from loadwarden.operators import ledger, shift, source_check
-from loadwarden.schema import BRONZE_SCHEMA, LEDGER_SCHEMA, LISTING_SCHEMA, SOURCE_COLUMNS
+from loadwarden.operators import ledger, runs, shift, source_check
+from loadwarden.schema import BRONZE_SCHEMA, BRONZE_TARGET, LEDGER_SCHEMA, LISTING_SCHEMA, SOURCE_COLUMNS
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 T1 = T0 + dt.timedelta(days=1)
@@ -93,3 +93,15 @@ def test_every_status_of_a_load(spark):
     bronze = spark.createDataFrame([bronze_row("a.csv", 9.5, 5, times[i]) for i in (0, 1, 2, 4)], BRONZE_SCHEMA)
     rows = ledger.verify_load(book, bronze).orderBy("load_dt").collect()
     assert [r["status"] for r in rows] == ["ok", "count_mismatch", "checksum_mismatch", "missing", "untracked"]
+
+
+def test_ledger_rows_without_a_count(spark):
+    bronze = spark.createDataFrame([bronze_row("a.csv", 9.5, 5), bronze_row("b.csv", 9.5, 6, T1)], BRONZE_SCHEMA)
+    entry = lambda source, count: {"load_start_dt": T0, "load_source": source, "load_target": BRONZE_TARGET, "load_count": count, "load_checksum": 5.0}
+    uncounted = spark.createDataFrame([entry("x", None)], LEDGER_SCHEMA)
+    status = {r["load_dt"]: r["status"] for r in ledger.verify_load(uncounted, bronze).collect()}
+    assert sorted(status.values()) == ["ok", "untracked"]
+    both = uncounted.unionByName(spark.createDataFrame([entry("y", 10)], LEDGER_SCHEMA))
+    no_runs = spark.createDataFrame([], "run_id string, load_start_dt timestamp, load_files array<string>")
+    found = {r["load_source"]: r["ledger_count"] for r in runs.ledger_bronze_lineage(bronze, both, no_runs).collect()}
+    assert found == {"file:///l/a.csv": 10, "file:///l/b.csv": None}
