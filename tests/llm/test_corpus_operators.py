@@ -13,6 +13,7 @@ from loadwarden.llm.mixing import count_words, mix_documents, plan_mix, settle,
 from loadwarden.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicate_classes
 from loadwarden.llm.packing import bucket_bounds, pack_documents
 from loadwarden.llm.repeated_spans import remove_repeats
+from loadwarden.llm import vector_search
 from loadwarden.llm.vector_search import nearest
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -127,6 +128,19 @@ def test_vector_search_equals_brute_force(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_vector_search_over_many_groups_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "GROUP", 40)
+    monkeypatch.setattr(vector_search, "ROWS", 16)
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    rng = np.random.default_rng(1)
+    vectors = {i: [float(np.float32(x)) for x in rng.integers(-2, 3, size=4) / 2] for i in range(130)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+    found = nearest(table, table.where("vec_id % 2 = 0")).collect()
+    assert len(found) == 65 * 5
+    for query in range(0, 130, 2):
+        assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query) == _best(vectors, query)
+
+
 def _shared_out(sizes, weights=(3, 1, 2), share=1.5, most=2):
     """Share by weight, cap, and share the excess again until no source is above its cap."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
