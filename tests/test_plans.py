@@ -1,9 +1,13 @@
 """Physical plans: bronze is aggregated before it meets the listing, canonical paths are
 never computed per bronze row, and the large side is not shuffled for a join."""
 
+import datetime as dt
+
 import pytest
 
+from loadwarden.operators.bronze import repeated_measurement_rows
 from loadwarden.plans import reports
+from loadwarden.schema import BRONZE_SCHEMA, SOURCE_COLUMNS
 
 
 def plan_text(df, capsys) -> str:
@@ -67,3 +71,16 @@ def test_scoring_stays_in_the_jvm(spark, small, capsys, static_plans):
     for job in (reports.score_batch, reports.evaluate_model_versions, reports.top_overpredictions):
         text = plan_text(job(spark, small), capsys)
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_repeated_rows_travel_once_to_be_counted_and_once_to_meet(spark, capsys, static_plans):
+    nan, day = float("nan"), [None, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)]
+    def row(value, quality, load, source):
+        values = dict.fromkeys(BRONZE_SCHEMA.names) | dict.fromkeys(SOURCE_COLUMNS, value)
+        return tuple((values | {"quality": quality, "load_dt": load, "load_source": source, "load_component": "c", "id": 1}).values())
+    rows = [row(nan, None, day[1], "file:/d/a b.csv"), row(nan, None, day[2], "file:///d/a%20b.csv"), row(nan, None, day[2], "/d/c.csv")]
+    rows += [row(-0.0, 5, day[0], "/d/a.csv"), row(0.0, 5, day[0], "/d/a.csv"), row(None, 5, day[1], "/d/a.csv"), row(nan, 5, day[1], "/d/a.csv")]
+    found = repeated_measurement_rows(spark.createDataFrame(rows, BRONZE_SCHEMA))
+    assert sorted((r["occurrences"], r["loads"], r["sources"]) for r in found.collect()) == [(2, 0, 1), (3, 2, 2)]
+    text = plan_text(found, capsys)
+    assert text.count("Exchange") == 2 and "Expand" not in text
