@@ -10,6 +10,8 @@ own values only, never with each other file.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,16 @@ def file_distribution_shift(bronze: DataFrame) -> DataFrame:
     ``distance`` lies between 0 (alike) and 1 (no overlap) and is null when the
     source or the rest of the feed has no value.  Null and NaN are no values.
     """
-    columns = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.nanvl(F.col(c).cast("double"), F.lit(None)).alias("value")) for c in SOURCE_COLUMNS]
-    )
-    counts = (
-        current_rows_by_source(bronze)
-        .select("source_path", F.inline(columns))
-        .groupBy("source_path", "column_name", "value")
-        .agg(F.count("value").alias("n"))
-        .withColumn("feed", parent_folder("source_path"))
-        .checkpoint(eager=True)
-    )
+    current = current_rows_by_source(bronze)
+
+    def value_counts(column: str) -> DataFrame:
+        value = F.nanvl(F.col(column).cast("double"), F.lit(None)).alias("value")
+        counted = current.select("source_path", value).groupBy("source_path", "value").agg(F.count("value").alias("n"))
+        return counted.select("source_path", F.lit(column).alias("column_name"), "value", "n")
+
+    # Column by column, so that a task never holds the values of all columns at once.
+    counts = reduce(DataFrame.unionByName, map(value_counts, SOURCE_COLUMNS))
+    counts = counts.withColumn("feed", parent_folder("source_path")).checkpoint(eager=True)
     own_total = counts.groupBy("feed", "source_path", "column_name").agg(F.sum("n").alias("value_count"))
     feed_total = own_total.groupBy("feed", "column_name").agg(F.sum("value_count").alias("feed_count"))
     totals = own_total.join(feed_total, ["feed", "column_name"]).withColumn(
