@@ -32,12 +32,13 @@ def stream_to_bronze(
     process: str,
     target: str = BRONZE_TARGET,
     ledger_source: str | None = None,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int = 10_000,
 ):
     """Runs the ingest stream until no new file is left (``availableNow``) and returns the query.
 
     ``ledger_source`` is recorded as each load's source (the landing folder
-    by default).
+    by default).  A backlog is taken in micro-batches as large as the runs of
+    :func:`loadwarden.plans.load.load_folder`, as each has a fixed cost.
     """
     folder = ledger_source or source_dir
 
