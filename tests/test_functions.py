@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from loadwarden.functions.fields import is_numeric_line
 from loadwarden.functions import canonical_path, canonical_source, parent_folder, utc_date, utc_label
 from loadwarden.operators.checksum import load_checksum, metrics_json
 
@@ -123,3 +124,11 @@ def test_lineage_row_id_and_names(spark):
         add_row_id(named, start=0)
     with pytest.raises(ValueError):
         normalize_columns(spark.createDataFrame([(1, 2)], "`a b` int, a_b int"))
+
+
+def test_lines_of_plain_and_unusual_fields_follow_the_same_rule(spark):
+    good = ["", ",", "1", "1.", ".5", "1,,2.5", "NaN,1", "-1,+2.5", "1,2,"]
+    bad = [".", "1,.", ".,1", "1.2.3", "1,..", "1,2..", "1e5", "1,x", "-", "1, 2", "nan"]
+    lines = spark.createDataFrame([(x,) for x in [*good, *bad]], "line string")
+    found = {r["line"]: r["ok"] for r in lines.select("line", is_numeric_line("line").alias("ok")).collect()}
+    assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
