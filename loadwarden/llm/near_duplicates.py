@@ -7,9 +7,8 @@ shingles in the order in which they stand, so texts with the same words in
 another order rarely meet.
 
 Texts with equal word sequences are one text from the start.  Within a group of
-texts that share a key all are compared with the group's most central text, the one
-whose keys are most common, and with the most central of those that
-the comparison leaves over, for ``ROUNDS`` rounds; never all with all.  Two texts are
+texts that share a key all are compared with the group's ``ROUNDS`` most central
+texts, those whose keys are most common; never all with all.  Two texts are
 linked when the shingles matched by an alignment within a band of
 diagonals are ``SIMILARITY`` or more of all their shingles.  Linked texts,
 directly or through others, form a class.
@@ -22,6 +21,9 @@ boilerplate in common do not meet.  First each text is compared with one or
 two texts per shingle alone, which joins the bulk of a large class; then all those
 that are still in different classes are.
 
+Comparisons that do not need each other's outcome are made in one pass, as every
+pass takes a dozen shuffles however few texts are left.
+
 Texts of fewer than five words have one shingle of all their words.  Null texts
 and texts without a word are in a class of their own.
 """
@@ -31,11 +33,10 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwarden.llm.tables import read_table
@@ -194,14 +195,14 @@ def _rare(levels: np.ndarray, similarity: float) -> Callable[[Iterator[pa.Record
 
 
 def rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
-    """The rarest shingles of every ``text``, so many that similar texts share one: ``node``, ``size``, ``place``, ``shingle``.
+    """The rarest shingles of every ``text``, so many that similar texts share one: ``node``, ``root``, ``size``, ``place``, ``shingle``.
 
     Shingles that stand in texts of one ``root`` only are left out.
     """
     kinds = texts.schema["node"].dataType.simpleString()
     levels = shingle_levels(texts.select("text"))
     rare = texts.select("node", "root", "text").mapInArrow(_rare(levels, similarity), f"node {kinds}, root {kinds}, size int, place int, shingle long").checkpoint()
-    return rare.join(_between_classes(rare), "shingle").drop("root").checkpoint()
+    return rare.join(_between_classes(rare), "shingle").checkpoint()
 
 
 def _between_classes(rare: DataFrame) -> DataFrame:
@@ -218,20 +219,31 @@ def _can_be_similar(a: str, b: str, similarity: float) -> Column:
     return (shared * (1 + similarity) >= (size(a) + size(b)) * similarity - 1e-6) & (F.col(f"{a}.root") != F.col(f"{b}.root"))
 
 
-def pairs_with_heads(rare: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """Each text next to one head for every shingle and size of text; every ``turn`` has other heads.
+def central_pairs(grouped: DataFrame, per_group: int) -> DataFrame:
+    """Each text ``a`` next to the more central ones ``b`` among the ``per_group`` most central of every ``key`` it has."""
+    order = F.struct((-F.col("weight")).alias("weight"), "node")
+    ranked = grouped.select("key", order.alias("own"))
+    first = F.row_number().over(Window.partitionBy("key").orderBy("own"))
+    heads = ranked.withColumn("place", first).where(F.col("place") <= per_group).select("key", F.col("own").alias("head"))
+    return ranked.join(heads, "key").where("head < own").select(F.col("own.node").alias("a"), F.col("head.node").alias("b")).distinct()
+
+
+def pairs_with_heads(rare: DataFrame, similarity: float) -> DataFrame:
+    """Each text next to ``HEAD_TURNS`` heads for every shingle and size of text; every turn has other heads.
 
     Heads come first in one order of all texts, so texts with many shingles in common meet the same few heads.
     """
     row = F.struct("node", "root", "size", "place")
+    turns = rare.withColumn("turn", F.explode(F.array(*[F.lit(t) for t in range(HEAD_TURNS)])))
     # Texts whose sizes differ by more than the similarity have no link; the steps shift with each turn.
-    step = F.floor(F.log("size") / -math.log(similarity) + turn / HEAD_TURNS)
-    sized = rare.select("shingle", step.alias("step"), row.alias("own"))
+    step = F.floor(F.log("size") / -math.log(similarity) + F.col("turn") / HEAD_TURNS)
+    sized = turns.select("turn", "shingle", step.alias("step"), row.alias("own"))
     # A shingle that is rarer than this within a text can link it to one of its own size.
     early = F.col("own.place") <= F.col("own.size") * (1 - 2 * similarity / (1 + similarity))
-    order = F.struct(F.xxhash64(F.lit(turn), "own.node"), "own.node")
-    heads = sized.where(early).groupBy("shingle", "step").agg(F.min_by("own", order).alias("head"))
-    return sized.join(heads, ["shingle", "step"]).where(_can_be_similar("own", "head", similarity)).select(F.col("own.node").alias("a"), F.col("head.node").alias("b")).distinct()
+    order = F.struct(F.xxhash64("turn", "own.node"), "own.node")
+    heads = sized.where(early).groupBy("turn", "shingle", "step").agg(F.min_by("own", order).alias("head"))
+    met = sized.join(heads, ["turn", "shingle", "step"]).where(_can_be_similar("own", "head", similarity))
+    return met.select(F.col("own.node").alias("a"), F.col("head.node").alias("b")).distinct()
 
 
 def all_pairs(rare: DataFrame, similarity: float) -> DataFrame:
@@ -268,7 +280,8 @@ def smallest_connected(edges: DataFrame, whole: bool = True) -> DataFrame:
     If not ``whole``, ``root`` is the smallest of the nearest few nodes; it is cheaper, and
     nodes with one root are connected all the same.
     """
-    links = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = edges.select(F.explode(both_ways).alias("link")).select("link.*").checkpoint()
     roots = links.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("root")).checkpoint()
     while True:
         seen = links.join(roots, links["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
@@ -284,7 +297,7 @@ def smallest_connected(edges: DataFrame, whole: bool = True) -> DataFrame:
 def _merged(roots: DataFrame, near: DataFrame, whole: bool) -> DataFrame:
     """``roots`` once the classes of each pair ``a``, ``b`` are one; if not ``whole``, of most pairs."""
     linked = near.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b").where("root_a != root_b")
-    lowest = smallest_connected(linked.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), whole).toDF("root", "lowest")
+    lowest = smallest_connected(linked.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), whole).toDF("root", "lowest")
     return roots.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).checkpoint()
 
 
@@ -305,10 +318,9 @@ def near_duplicate_classes(
     keyed = distinct.select("node", F.explode("keys").alias("key"))
     common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     grouped = keyed.join(common, "key").checkpoint()
-    central = grouped.groupBy("node").agg(F.sum("n").alias("weight"))
-    left = grouped.join(central, "node").select("key", "node", "weight").checkpoint()
+    central = materialized_small(grouped.groupBy("node").agg(F.sum("n").alias("weight")))
     # Only texts that share a key with another are read again.
-    compared = texts.join(materialized_small(central.select(F.col("node").alias("id"))), "id").checkpoint()
+    compared = texts.join(central.select(F.col("node").alias("id")), "id").checkpoint()
 
     def judge(wanted: DataFrame) -> DataFrame:
         mine = compared.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -316,22 +328,9 @@ def near_duplicate_classes(
         read = wanted.join(mine, "a").join(other, "b").select("a", "b", "text_a", "text_b")
         return read.mapInArrow(_verify(similarity), f"a {id_type}, b {id_type}, near boolean").checkpoint()
 
-    links = None
-    for _ in range(rounds):
-        heads = left.groupBy("key").agg(F.min(F.struct((-F.col("weight")).alias("weight"), "node")).alias("head"), F.count("*").alias("n")).where("n > 1")
-        heads = heads.select("key", F.col("head.node").alias("head"))
-        pairs = left.join(heads, "key").where("node != head")
-        wanted = pairs.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-        if links is not None:
-            wanted = wanted.join(links, ["a", "b"], "left_anti")
-        judged = judge(wanted)
-        links = judged if links is None else links.unionByName(judged)
-        near = links.where("near").select(F.col("a").alias("node"), F.col("b").alias("head"), F.lit(True).alias("near"))
-        rest = pairs.join(near, ["node", "head"], "left_anti").select("key", "node", "weight").checkpoint()
-        left = rest
-        if not left.limit(1).count():
-            break
-    roots = smallest_connected(links.where("near"))
+    links = judge(central_pairs(grouped.join(central, "node"), rounds)).where("near")
+    # Where this root is not the smallest of all that are connected, a group has several and is unsettled.
+    roots = smallest_connected(links, whole=False)
 
     settled = grouped.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")).checkpoint()
     mixed = settled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
@@ -341,13 +340,12 @@ def near_duplicate_classes(
         roots = settled.select("node", "root").distinct()
         # Heads join the texts of large classes first, at a cost in proportion to
         # their number; all pairs are left only of texts still in different classes.
-        judged = []
-        for turn in range(HEAD_TURNS + 1):
-            placed = rare.join(roots, "node")
-            apart = placed.join(_between_classes(placed), "shingle").checkpoint()
-            last = turn == HEAD_TURNS
-            judged.append(judge(all_pairs(apart, similarity) if last else pairs_with_heads(apart, similarity, turn)).where("near"))
-            roots = _merged(roots, reduce(DataFrame.unionByName, judged), whole=last)
+        links = links.unionByName(judge(pairs_with_heads(rare, similarity)).where("near"))
+        roots = _merged(roots, links, whole=False)
+        placed = rare.drop("root").join(roots, "node")
+        apart = placed.join(_between_classes(placed), "shingle").checkpoint()
+        links = links.unionByName(judge(all_pairs(apart, similarity)).where("near"))
+        roots = _merged(roots, links, whole=True)
     members = sketches.join(distinct.select(*same, "node"), same).join(roots, "node", "left")
     classes = members.groupBy("id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
     found = texts.select("id").join(classes, "id", "left")

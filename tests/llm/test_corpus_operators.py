@@ -81,6 +81,19 @@ def test_copies_of_texts_on_one_form_are_found(spark):
     assert len(set(found.values())) == n
 
 
+def test_texts_on_one_form_take_few_jobs(spark):
+    form = prose(1, 240)
+    own = [f"{form} {prose(1000 + i, 60)}" for i in range(60)]
+    docs = documents(spark, own + [_edited(t, i, 5) for i, t in enumerate(own)])
+    context = spark.sparkContext
+    context.setJobGroup("texts on one form", "counted")
+    try:
+        assert near_duplicate_classes(docs).select("class_id").distinct().count() == 60
+        assert len(context.statusTracker().getJobIdsForGroup("texts on one form")) <= 170
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_successive_versions_stay_linked(spark):
     texts = []
     for chain in range(60):
