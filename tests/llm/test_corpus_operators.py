@@ -12,7 +12,7 @@ import corpus_pipeline
 from loadwarden.llm.mixing import count_words, mix_documents, plan_mix, settle, source_targets
 from loadwarden.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicate_classes
 from loadwarden.llm.packing import bucket_bounds, pack_documents
-from loadwarden.llm.repeated_spans import remove_repeats
+from loadwarden.llm.repeated_spans import remove_repeats, repeated_text
 from loadwarden.llm import vector_search
 from loadwarden.llm.vector_search import nearest
 from tests.llm.rows import documents, odd_texts, prose
@@ -46,6 +46,19 @@ def test_repeated_spans_of_odd_rows(spark):
     assert rows[8]["removed"] == [(0, len(texts[8]))]
 
 
+def test_cleaned_texts_are_returned(spark, tmp_path):
+    shared = prose(5, 80)
+    # In the last two texts, made up for this, the repeat begins inside a character, as é and ũ share their last byte.
+    texts = [f"first {shared}", f"{shared} second", "short", None, "é" + "a" * 400, "ũ" + "a" * 400]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r["doc_id"]: r for r in repeated_text(spark, str(tmp_path)).collect()}
+    left = _kept(texts, 400)
+    assert [rows[i]["kept"] for i in range(len(texts))] == [t.decode(errors="replace") for t in left]
+    assert [rows[i]["kept_sha256"] for i in range(len(texts))] == [hashlib.sha256(t).hexdigest() for t in left]
+    assert [rows[i]["kept"] for i in range(4)] == ["first ", " second", "short", ""]
+    assert rows[4]["kept"] == rows[5]["kept"] == "\ufffd"
+
+
 def _edited(text, seed, edits):
     words, rng = text.split(), np.random.default_rng(seed)
     for i in rng.choice(len(words), edits, replace=False):
